@@ -1,0 +1,4 @@
+-- uses: portfolio_risk
+SELECT project_id, project_name, variance_pct, projected_cash_need_cr, combined_risk,
+       stressed_forecast_cr, stressed_variance_cr, risk_rank
+FROM portfolio_risk

@@ -1,0 +1,5 @@
+-- uses: portfolio_risk
+SELECT project_id, location, variance_pct, combined_risk,
+       CAST(rank() OVER (PARTITION BY location ORDER BY variance_pct DESC NULLS LAST) AS INTEGER) AS location_rank,
+       count(*) OVER (PARTITION BY location) AS location_projects
+FROM portfolio_risk

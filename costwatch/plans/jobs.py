@@ -14,7 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costwatch.operators import controls, model, quality, summary
+from costwatch.operators import analytics, controls, model, quality, reports, summary
 from costwatch.schemas import Tables
 from costwatch.settings import Settings
 
@@ -170,3 +170,47 @@ def budget_arithmetic_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
 def contract_arithmetic_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, _ = inputs(spark, tables_dir)
     return quality.contract_arithmetic_mismatch(t)
+
+
+# Dashboards and analytics -----------------------------------------------------
+
+def _op(module, name: str):
+    fn = getattr(module, name)
+
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        t, s = inputs(spark, tables_dir)
+        return fn(t, s)
+
+    job.__name__ = name
+    job.__doc__ = fn.__doc__
+    return job
+
+
+portfolio_kpis = _op(reports, "portfolio_kpis")
+budget_vs_forecast = _op(reports, "budget_vs_forecast")
+cost_by_category = _op(reports, "cost_by_category")
+contract_vs_budget = _op(reports, "contract_vs_budget")
+cost_detail = _op(reports, "cost_detail")
+cashflow_kpis = _op(reports, "cashflow_kpis")
+aging_waterfall = _op(reports, "aging_waterfall")
+cash_risk_table = _op(reports, "cash_risk_table")
+risk_matrix = _op(reports, "risk_matrix")
+
+vendor_exposure = _op(analytics, "vendor_exposure")
+vendor_payment_performance = _op(analytics, "vendor_payment_performance")
+payment_delay_quantiles = _op(analytics, "payment_delay_quantiles")
+distinct_vendors_approx = _op(analytics, "distinct_vendors_approx")
+monthly_cash_spend = _op(analytics, "monthly_cash_spend")
+cash_outflow_schedule = _op(analytics, "cash_outflow_schedule")
+cost_rollup = _op(analytics, "cost_rollup")
+contract_reconciliation = _op(analytics, "contract_reconciliation")
+po_cumulative_invoicing = _op(analytics, "po_cumulative_invoicing")
+spend_without_budget = _op(analytics, "spend_without_budget")
+stress_test_scenarios = _op(analytics, "stress_test_scenarios")
+top_overrun_lines = _op(analytics, "top_overrun_lines")
+top_unpaid_vendors = _op(analytics, "top_unpaid_vendors")
+category_variance = _op(analytics, "category_variance")
+project_schedule_slip = _op(analytics, "project_schedule_slip")
+risk_rank_by_location = _op(analytics, "risk_rank_by_location")
+contracts_without_po = _op(analytics, "contracts_without_po")
+spend_trend_forecast = _op(analytics, "spend_trend_forecast")
