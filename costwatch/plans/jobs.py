@@ -214,3 +214,90 @@ project_schedule_slip = _op(analytics, "project_schedule_slip")
 risk_rank_by_location = _op(analytics, "risk_rank_by_location")
 contracts_without_po = _op(analytics, "contracts_without_po")
 spend_trend_forecast = _op(analytics, "spend_trend_forecast")
+
+
+# Ingest, staging and the whole run -------------------------------------------
+#
+# These jobs write staging tables into a fresh folder of their own under the
+# session's shared work folder (``spark.checkpoint.dir``).
+
+def _store(spark: SparkSession, name: str):
+    from costwatch.session import new_run_dir
+    from costwatch.sources.staging import StagingStore
+
+    return StagingStore(spark, new_run_dir(spark, name))
+
+
+def normalise_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices with identifiers trimmed of white space and other columns untouched."""
+    from costwatch.functions.text import normalise_identifiers as trim_ids
+
+    return trim_ids(spark.read.parquet(f"{tables_dir.rstrip('/')}/vendor_invoices.parquet"))
+
+
+def overwrite_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the invoices as loaded to ``stg_vendor_invoices`` and report the rows written."""
+    from costwatch.schemas import SPECS
+    from costwatch.sources.ingest import conform
+    from costwatch.sources.staging import parquet_sources
+
+    store = _store(spark, "overwrite_table")
+    spec = SPECS["vendor_invoices"]
+    rows = store.overwrite(conform(parquet_sources(spark, tables_dir)["vendor_invoices"], spec), spec.target)
+    return spark.createDataFrame([(spec.target, rows)], "target string, row_count bigint")
+
+
+def load_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check, clean and fully reload the six datasets into a fresh staging folder."""
+    from costwatch.sources.staging import load_all as load, parquet_sources
+
+    return load(_store(spark, "load_all"), parquet_sources(spark, tables_dir))
+
+
+def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full load, then the source delivered again as one change set applied by key.
+
+    Reapplying unchanged rows must leave every staging table as it was, so
+    the reported row counts equal a clean load's.
+    """
+    from costwatch.sources.staging import incremental_load as apply, load_all as load, parquet_sources
+
+    store = _store(spark, "incremental_load")
+    sources = parquet_sources(spark, tables_dir)
+    load(store, sources)
+    return apply(store, sources)
+
+
+def write_exceptions_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from costwatch.plans.run import write_exceptions_summary as write
+
+    t, s = inputs(spark, tables_dir)
+    return write(_store(spark, "exceptions_summary"), t, s)
+
+
+def run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the six datasets, run the nine rules, store the summary, return run totals."""
+    from costwatch.plans.run import run_all as run
+    from costwatch.sources.staging import parquet_sources
+
+    return run(_store(spark, "run_all"), parquet_sources(spark, tables_dir), settings_for(spark))
+
+
+def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the staging tables and register ``stg_*`` and ``vw_*`` names for SQL."""
+    from costwatch.plans.run import register_views
+    from costwatch.sources.staging import load_all as load, parquet_sources
+
+    store = _store(spark, "sql_views")
+    load(store, parquet_sources(spark, tables_dir))
+    return register_views(store, settings_for(spark))
+
+
+def duplicate_invoice_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of one vendor's invoices linked by number or by amount and date."""
+    from costwatch.operators.components import duplicate_invoice_groups as groups
+    from costwatch.session import work_root
+
+    work_root(spark)  # labels are checkpointed under the shared work folder
+    t, _ = inputs(spark, tables_dir)
+    return groups(t)

@@ -19,7 +19,7 @@ from functools import lru_cache
 from importlib import resources
 
 PACKAGES = ("costwatch.operators", "costwatch.sources", "costwatch.plans", "costwatch.streaming")
-_USES = re.compile(r"^--\s*uses:\s*(.*)$", re.M)
+_USES = re.compile(r"^--[ \t]*uses:[ \t]*(.*)$", re.M)
 
 
 @lru_cache(maxsize=None)

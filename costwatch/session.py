@@ -54,3 +54,10 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder of its own for one run of one job, under the work root."""
     path = os.path.join(work_root(spark), "runs", f"{name}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
