@@ -14,8 +14,13 @@ from pyspark.sql import types as T
 
 IDENTIFIER_SUFFIXES = ("_id", "_number", "_code")
 
-# Leading or trailing white space, Unicode-aware (spaces, tabs, no-break spaces, ...).
-EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space, line separator, paragraph separator, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = ("\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 
 def is_identifier(name: str) -> bool:
@@ -23,9 +28,18 @@ def is_identifier(name: str) -> bool:
 
 
 def trim_identifier(c: Column | str) -> Column:
-    """Trim white space from both ends; an empty result becomes NULL."""
+    """Trim white space from both ends; an empty result becomes NULL.
+
+    ``btrim`` with an explicit character set stays inside generated code
+    and costs far less than a regular expression on every identifier.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.nullif(F.regexp_replace(col, EDGE_SPACE, ""), F.lit(""))
+    return F.nullif(strip_space(col), F.lit(""))
+
+
+def strip_space(c: Column) -> Column:
+    """``c`` without leading or trailing Unicode white space."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def normalise_identifiers(df: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from costwatch.operators import model
 from costwatch.operators.model import LINE, PAID, UNPAID
 from costwatch.operators.ranking import _nullsafe_join, rank_desc
 from costwatch.schemas import Tables
+from costwatch.session import materialize
 from costwatch.settings import Settings
 
 D38_2 = T.DecimalType(38, 2)
@@ -262,7 +263,7 @@ def project_schedule_slip(t: Tables, s: Settings) -> DataFrame:
 
 def risk_rank_by_location(t: Tables, s: Settings) -> DataFrame:
     """Each project's variance rank within its location (NULL location is one location)."""
-    pr = model.portfolio_risk(t, s).select("project_id", "location", "variance_pct", "combined_risk")
+    pr = materialize(model.portfolio_risk(t, s).select("project_id", "location", "variance_pct", "combined_risk"))
     ranked = rank_desc(pr, "variance_pct", "location_rank", partition_by=["location"])
     sizes = pr.groupBy("location").agg(F.count(F.lit(1)).alias("location_projects"))
     return _nullsafe_join(ranked, sizes, ["location"]).select(

@@ -18,13 +18,14 @@ before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costwatch.functions.dates import as_date, days_between
 from costwatch.functions.money import band, cr, cr4, pct, pct_at_most, to_money_sum, z
 from costwatch.operators.ranking import rank_desc
+from costwatch.session import materialize
 from costwatch.schemas import Tables
 from costwatch.settings import Settings
 
@@ -113,6 +114,56 @@ def accrual_totals(t: Tables) -> DataFrame:
     )
 
 
+FACTS = ("contract", "po_count", "po", "invoiced_against_po", "invoice_count", "invoiced",
+         "paid", "unpaid", "overdue", "accrued", "open_accrued")
+_FACT = T.DecimalType(28, 2)
+
+
+def _fact_row(line: list, **values) -> list:
+    """LINE key plus every fact column, NULL where this source has none."""
+    out = [c.alias(n) for c, n in zip(line, LINE)]
+    for name in FACTS:
+        kind = "long" if name.endswith("_count") else _FACT
+        out.append((values[name] if name in values else F.lit(None)).cast(kind).alias(name))
+    return out
+
+
+def line_facts(t: Tables, s: Settings) -> DataFrame:
+    """Every money fact of every (project_id, cost_code), in one union and one aggregate.
+
+    Contracts, POs, invoices and accruals each contribute rows of the same
+    shape; a single grouped sum turns them into one row per line (NULL
+    parts form groups of their own). Invoices are first reduced to one row
+    per (PO, invoice line) and matched to their PO, then each rollup row
+    yields one fact row for its own line and one for its PO's line, so the
+    invoice table is read once for everything the cost model needs.
+    """
+    as_of = as_date(s.as_of)
+    c = t.vendor_contracts
+    contracts = c.select(*_fact_row([c.project_id, c.cost_code], contract=c.revised_contract_value))
+    p = t.purchase_orders
+    pos = p.select(*_fact_row([p.project_id, p.cost_code], po_count=F.lit(1), po=p.po_amount))
+    po_line = p.select("po_number", F.col("project_id").alias("po_project_id"),
+                       F.col("cost_code").alias("po_cost_code"), F.lit(True).alias("po_found"))
+    r = invoice_rollup(t, s).join(po_line, "po_number", "left")
+    own = F.struct(*_fact_row([F.col("project_id"), F.col("cost_code")], invoice_count=F.col("invoice_count"),
+                              invoiced=F.col("amount"), paid=F.col("paid"), unpaid=F.col("unpaid"),
+                              overdue=F.col("overdue_unpaid")))
+    billed = F.when(F.col("po_found"), F.struct(*_fact_row(
+        [F.col("po_project_id"), F.col("po_cost_code")], invoiced_against_po=F.col("amount"))))
+    invoices = r.select(F.explode(F.filter(F.array(own, billed), lambda x: x.isNotNull())).alias("f")).select("f.*")
+    a = t.accruals
+    accruals = a.select(*_fact_row([a.project_id, a.cost_code], accrued=a.accrued_amount,
+                                   open_accrued=F.when(a.reversal_month > as_of, a.accrued_amount)))
+    facts = contracts.unionByName(pos).unionByName(invoices).unionByName(accruals)
+    return facts.groupBy(*LINE).agg(*[F.sum(n).alias(n) for n in FACTS])
+
+
+def _remaining() -> Column:
+    """PO value less invoices billed against it; NULL when the line's PO amounts are."""
+    return F.col("po") - z("invoiced_against_po")
+
+
 def unified_cost(t: Tables, s: Settings | None = None) -> DataFrame:
     """One cost row per budget line, in exact rupees.
 
@@ -124,49 +175,72 @@ def unified_cost(t: Tables, s: Settings | None = None) -> DataFrame:
     budget = t.budget_cost_codes.select(
         *LINE, "cost_description", "cost_category",
         "original_budget", "approved_variations", "revised_budget")
-    joined = (budget
-              .join(contract_totals(t).select(*LINE, "total_revised_contract"), LINE, "left")
-              .join(po_totals(t, s).select(*LINE, "total_po", "remaining_po_balance"), LINE, "left")
-              .join(invoice_totals(t, s).select(*LINE, "total_invoiced", "total_paid", "total_unpaid"),
-                    LINE, "left")
-              .join(accrual_totals(t).select(*LINE, "total_accrued"), LINE, "left"))
-    total_contract = z("total_revised_contract")
+    joined = budget.join(line_facts(t, s), LINE, "left")
+    total_contract = z("contract")
     return joined.select(
         *LINE, "cost_description", "cost_category",
         "original_budget", "approved_variations", "revised_budget",
         to_money_sum(total_contract).alias("total_contract"),
         to_money_sum(total_contract - F.col("revised_budget")).alias("contract_vs_budget"),
         pct(total_contract, "revised_budget", 2).alias("contract_utilisation_pct"),
-        to_money_sum(z("total_po")).alias("total_po"),
-        to_money_sum(z("remaining_po_balance")).alias("remaining_po_balance"),
-        to_money_sum(z("total_invoiced")).alias("total_invoiced"),
-        to_money_sum(z("total_paid")).alias("total_paid"),
-        to_money_sum(z("total_unpaid")).alias("total_unpaid"),
-        to_money_sum(z("total_accrued")).alias("total_accrued"),
-        to_money_sum(z("total_invoiced") + z("total_accrued") + z("remaining_po_balance"))
-        .alias("forecast_cost"),
+        to_money_sum(z("po")).alias("total_po"),
+        to_money_sum(z(_remaining())).alias("remaining_po_balance"),
+        to_money_sum(z("invoiced")).alias("total_invoiced"),
+        to_money_sum(z("paid")).alias("total_paid"),
+        to_money_sum(z("unpaid")).alias("total_unpaid"),
+        to_money_sum(z("accrued")).alias("total_accrued"),
+        to_money_sum(z("invoiced") + z("accrued") + z(_remaining())).alias("forecast_cost"),
     )
 
 
+def project_totals(t: Tables, s: Settings) -> DataFrame:
+    """Rupee totals per project: forecast figures over its budget lines, cash over all its spend.
+
+    Budget lines and line facts meet in one full outer join, so one
+    grouped pass gives both what the forecast needs (budget lines only)
+    and what cash flow needs (every line, budgeted or not).
+    """
+    budget = t.budget_cost_codes.select(*LINE, "revised_budget", F.lit(True).alias("budgeted"))
+    j = budget.join(line_facts(t, s), LINE, "full_outer")
+    on_budget = F.col("budgeted").isNotNull()
+    forecast = z("invoiced") + z("accrued") + z(_remaining())
+
+    def budgeted(c: Column) -> Column:
+        return F.sum(F.when(on_budget, c))
+
+    return j.groupBy("project_id").agg(
+        F.count("budgeted").alias("budget_lines"),
+        budgeted(F.col("revised_budget")).alias("budget"),
+        budgeted(z("contract")).alias("contract"),
+        budgeted(z("po")).alias("po_total"),
+        budgeted(z("invoiced")).alias("invoiced"),
+        budgeted(z("accrued")).alias("accrued"),
+        budgeted(forecast).alias("forecast"),
+        F.sum("paid").alias("spent"), F.sum("unpaid").alias("unpaid"), F.sum("overdue").alias("overdue"),
+        F.sum(_remaining()).alias("po_balance"), F.sum("open_accrued").alias("open_accruals"),
+    )
+
+
+CASH = ("spent", "unpaid", "overdue", "po_balance", "open_accruals")
+MASTER = ["project_id", "project_name", "location", "project_type", "status"]
+
+
+def _with_cash(df: DataFrame) -> DataFrame:
+    df = df.withColumns({c: z(c) for c in CASH})
+    return df.withColumn("need", F.col("unpaid") + F.col("po_balance") + F.col("open_accruals"))
+
+
 def project_cost_totals(t: Tables, s: Settings | None = None) -> DataFrame:
-    """Rupee sums of unified_cost per project that is in project_master.
+    """Rupee sums of unified_cost per project that is in project_master and has budget lines.
 
     Kept unrounded so portfolio figures can sum rupees and round once.
     """
     s = s or Settings()
-    sums = unified_cost(t, s).groupBy("project_id").agg(
-        F.sum("revised_budget").alias("budget"),
-        F.sum("total_contract").alias("contract"),
-        F.sum("total_po").alias("po"),
-        F.sum("total_invoiced").alias("invoiced"),
-        F.sum("total_accrued").alias("accrued"),
-        F.sum("forecast_cost").alias("forecast"),
-    )
-    master = t.project_master.select("project_id", "project_name", "location", "project_type", "status")
-    return master.join(sums, "project_id", "inner")
+    p = project_totals(t, s).where(F.col("budget_lines") > 0).withColumnRenamed("po_total", "po")
+    return t.project_master.select(*MASTER).join(p, "project_id", "inner")
 
 
-def cost_risk(variance: str, budget: str, s: Settings):
+def cost_risk(variance, budget, s: Settings):
     """'Low' / 'Medium' / 'High' from the unrounded variance percentage; NULL is 'High'."""
     low, medium = s.variance_bands
     return (F.when(pct_at_most(variance, budget, low), "Low")
@@ -174,40 +248,33 @@ def cost_risk(variance: str, budget: str, s: Settings):
             .otherwise("High"))
 
 
-def forecast_summary(t: Tables, s: Settings | None = None) -> DataFrame:
-    """Forecast against revised budget per project, with variance and cost risk."""
-    s = s or Settings()
-    p = project_cost_totals(t, s).withColumn("variance", F.col("forecast") - F.col("budget"))
-    return p.select(
-        "project_id", "project_name", "location", "project_type", "status",
+def _forecast_columns(s: Settings) -> list:
+    v = F.col("forecast") - F.col("budget")
+    return [
         cr("budget").cast(D38_2).alias("revised_budget_cr"),
         cr("contract").cast(D38_2).alias("total_contract_cr"),
         cr("po").cast(D38_2).alias("total_po_cr"),
         cr("invoiced").cast(D38_2).alias("total_invoiced_cr"),
         cr("accrued").cast(D38_2).alias("total_accrued_cr"),
         cr("forecast").cast(D38_2).alias("forecast_cost_cr"),
-        cr("variance").cast(D38_2).alias("variance_cr"),
-        pct("variance", "budget", 2).alias("variance_pct"),
-        cost_risk("variance", "budget", s).alias("cost_risk"),
-    )
+        cr(v).cast(D38_2).alias("variance_cr"),
+        pct(v, "budget", 2).alias("variance_pct"),
+        cost_risk(v, "budget", s).alias("cost_risk"),
+    ]
+
+
+def forecast_summary(t: Tables, s: Settings | None = None) -> DataFrame:
+    """Forecast against revised budget per project, with variance and cost risk."""
+    s = s or Settings()
+    return project_cost_totals(t, s).select(*MASTER, *_forecast_columns(s))
 
 
 def project_cash_totals(t: Tables, s: Settings | None = None) -> DataFrame:
     """Rupee cash figures per project_master row, unrounded, 0 when nothing matches."""
     s = s or Settings()
-    inv = invoice_rollup(t, s).groupBy("project_id").agg(
-        F.sum("paid").alias("spent"), F.sum("unpaid").alias("unpaid"),
-        F.sum("overdue_unpaid").alias("overdue"))
-    po = po_totals(t, s).groupBy("project_id").agg(F.sum("remaining_po_balance").alias("po_balance"))
-    acc = (t.accruals.where(F.col("reversal_month") > as_date(s.as_of))
-           .groupBy("project_id").agg(F.sum("accrued_amount").alias("open_accruals")))
+    p = project_totals(t, s).select("project_id", *CASH)
     master = t.project_master.select("project_id", "project_name", "location", "status")
-    out = (master.join(inv, "project_id", "left").join(po, "project_id", "left")
-           .join(acc, "project_id", "left"))
-    money = ["spent", "unpaid", "overdue", "po_balance", "open_accruals"]
-    out = out.select("project_id", "project_name", "location", "status",
-                     *[z(c).alias(c) for c in money])
-    return out.withColumn("need", F.col("unpaid") + F.col("po_balance") + F.col("open_accruals"))
+    return _with_cash(master.join(p, "project_id", "left"))
 
 
 def cash_risk(need: str, s: Settings):
@@ -279,12 +346,18 @@ def stressed(forecast_cr: str, budget_cr: str, factor):
 
 
 def portfolio_risk(t: Tables, s: Settings | None = None) -> DataFrame:
-    """Combined cost and cash risk per project, a stress test and a rank by variance."""
+    """Combined cost and cash risk per project, a stress test and a rank by variance.
+
+    Forecast and cash figures come from one pass of project totals. The
+    per-project rows are checkpointed before ranking: the rank reads them
+    twice (value counts, then the join back), and without the checkpoint
+    each read would recompute every scan above it.
+    """
     s = s or Settings()
-    fs = forecast_summary(t, s)
-    cf = cashflow_projection(t, s).select("project_id", "cash_risk", "projected_cash_need_cr",
-                                          "overdue_unpaid_cr")
-    j = fs.join(cf, "project_id", "inner")
+    p = _with_cash(project_cost_totals(t, s))
+    j = p.select(*MASTER, *_forecast_columns(s), cash_risk("need", s).alias("cash_risk"),
+                 cr("need").cast(D38_2).alias("projected_cash_need_cr"),
+                 cr("overdue").cast(D38_2).alias("overdue_unpaid_cr"))
     sf, sv = stressed("forecast_cost_cr", "revised_budget_cr", s.stress_factor)
     j = j.select(
         "project_id", "project_name", "location", "project_type", "status",
@@ -293,4 +366,4 @@ def portfolio_risk(t: Tables, s: Settings | None = None) -> DataFrame:
         combined_risk("variance_pct", "cash_risk", s).alias("combined_risk"),
         sf.alias("stressed_forecast_cr"), sv.alias("stressed_variance_cr"),
     )
-    return rank_desc(j, "variance_pct", "risk_rank")
+    return rank_desc(materialize(j), "variance_pct", "risk_rank")

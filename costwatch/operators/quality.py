@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costwatch.functions.text import EDGE_SPACE
+from costwatch.functions.text import strip_space
 from costwatch.operators.model import LINE, PAID, UNPAID
 from costwatch.schemas import SPECS, Tables
 
@@ -124,7 +124,7 @@ def payment_record_anomalies(t: Tables) -> DataFrame:
     """One row per invoice row and each contradiction between status and dates."""
     status, paid_on = F.col("payment_status"), F.col("payment_date")
     is_paid = status == PAID
-    folded = F.lower(F.regexp_replace(status, EDGE_SPACE, ""))
+    folded = F.lower(strip_space(status))
     issues = F.array_compact(F.array(
         F.when(is_paid & paid_on.isNull(), F.lit("paid_without_date")),
         F.when(paid_on.isNotNull() & ~F.coalesce(is_paid, F.lit(False)), F.lit("date_without_paid")),

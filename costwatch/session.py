@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a cost-control run relies on: adaptive execution (runtime
 # re-planning, skew-join splitting, partition coalescing), UTC dates and
@@ -61,3 +61,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back, cutting its lineage.
+
+    For small intermediate results that several later steps read: each
+    read then costs a file scan instead of recomputing the plan.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)

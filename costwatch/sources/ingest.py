@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costwatch.functions.text import EDGE_SPACE, is_identifier, trim_identifier
+from costwatch.functions.text import is_identifier, strip_space, trim_identifier
 from costwatch.schemas import DatasetSpec
 
 DEFAULT_DATE_FORMATS = ("yyyy-MM-dd",)
@@ -49,7 +49,7 @@ def require_columns(df: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 
 def _stripped(c: Column) -> Column:
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    return strip_space(c)
 
 
 def coerce_date(c: Column, formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> Column:
