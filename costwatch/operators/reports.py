@@ -44,9 +44,12 @@ def budget_vs_forecast(t: Tables, s: Settings) -> DataFrame:
 
 
 def _with_total(grouped: DataFrame, column: str, total: str) -> DataFrame:
-    """Attach the grand total of ``column`` through a one-row broadcast join."""
-    one = grouped.agg(F.sum(column).alias(total)).withColumn("__k", F.lit(0))
-    return grouped.withColumn("__k", F.lit(0)).join(F.broadcast(one), "__k").drop("__k")
+    """Attach the grand total of ``column`` to every row of a small aggregate.
+
+    ``grouped`` has one row per cost category, a short list, so the
+    unpartitioned window sees only those rows, never the lines behind them.
+    """
+    return grouped.withColumn(total, F.sum(column).over(Window.partitionBy()))
 
 
 def cost_by_category(t: Tables, s: Settings) -> DataFrame:

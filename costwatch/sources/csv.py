@@ -22,7 +22,7 @@ def read_raw(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     """Read a headed CSV file (or folder of such files) with every column as text.
 
     Columns take their names from the header, so a file with reordered
-    columns still binds by name. Empty fields are NULL. ``multiline``
+    columns still binds by name. Empty fields, quoted or not, are NULL. ``multiline``
     allows quoted line breaks; it parses each file in one task, so split
     very large sources into many files.
     """
