@@ -175,12 +175,12 @@ def po_cumulative_invoicing(t: Tables, s: Settings) -> DataFrame:
     so a PO with very many invoices never sits in one window task.
     """
     po = t.purchase_orders.select("po_number", "po_amount")
-    rows = (t.vendor_invoices.where(F.col("invoice_date").isNotNull())
-            .select("po_number", "invoice_number", "invoice_date", "invoice_amount")
-            .join(po, "po_number", "inner"))
-    daily = rows.groupBy("po_number", "invoice_date").agg(F.sum("invoice_amount").alias("day_amount"))
+    rows = (t.vendor_invoices.where(F.col("invoice_date").isNotNull() & F.col("po_number").isNotNull())
+            .select("po_number", "invoice_number", "invoice_date", "invoice_amount"))
+    daily = (rows.groupBy("po_number", "invoice_date").agg(F.sum("invoice_amount").alias("day_amount"))
+             .join(po, "po_number", "inner"))
     w = Window.partitionBy("po_number").orderBy("invoice_date").rowsBetween(Window.unboundedPreceding, 0)
-    cum = daily.select("po_number", "invoice_date", F.sum("day_amount").over(w).alias("cum"))
+    cum = daily.select("po_number", "invoice_date", "po_amount", F.sum("day_amount").over(w).alias("cum"))
     j = rows.join(cum, ["po_number", "invoice_date"], "inner")
     return j.select("po_number", "invoice_number", "invoice_date", "invoice_amount", "po_amount",
                     _m(F.col("cum")).alias("cumulative_invoiced"),
