@@ -94,6 +94,19 @@ def check_keys(staged: Mapping[str, DataFrame], sample: int = 20) -> None:
         raise KeyViolationError(f"primary key check failed, nothing written: {detail}")
 
 
+def write_tables(store: StagingStore, frames: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Replace several staging tables, as concurrent Spark jobs; returns rows written per table.
+
+    Each table is still published on its own, whole, once its write is done.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+        futures = {name: pool.submit(store.overwrite, df, SPECS[name].target if name in SPECS else name)
+                   for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def load_all(store: StagingStore, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Check, clean and fully reload the six datasets into ``stg_<dataset>`` tables.
 
@@ -103,7 +116,8 @@ def load_all(store: StagingStore, sources: Mapping[str, DataFrame]) -> DataFrame
     """
     staged = conform_all(sources)
     check_keys(staged)
-    report = [(name, spec.target, store.overwrite(staged[name], spec.target)) for name, spec in SPECS.items()]
+    rows = write_tables(store, staged)
+    report = [(name, spec.target, rows[name]) for name, spec in SPECS.items()]
     return store.spark.createDataFrame(report, "dataset string, target string, row_count bigint")
 
 
@@ -143,9 +157,8 @@ def incremental_load(store: StagingStore, changes: Mapping[str, DataFrame]) -> D
         key = list(spec.key) if spec.key else ["project_id"]
         merged[name] = _changed_by_key(current, df, key).select(*spec.columns)
     check_keys(merged)
-    report = []
-    for name, df in merged.items():
-        spec = SPECS[name]
-        # The new version reads the published one, so write it out before publishing.
-        report.append((name, spec.target, staged[name].count(), store.overwrite(df, spec.target)))
+    changed = {name: staged[name].count() for name in merged}
+    # Each new version reads the published one and is written to a new folder, so this is safe.
+    rows = write_tables(store, merged)
+    report = [(name, SPECS[name].target, changed[name], rows[name]) for name in merged]
     return store.spark.createDataFrame(report, "dataset string, target string, changed_rows bigint, row_count bigint")
