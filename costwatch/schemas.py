@@ -168,22 +168,23 @@ class Tables:
         """Bundle typed frames, selecting each dataset's columns in staging order."""
         out = {}
         for name, spec in SPECS.items():
-            df = frames[name]
-            if normalise:
-                df = normalise_identifiers(df)
-            out[name] = df.select(*spec.columns)
+            df = frames[name].select(*spec.columns)
+            out[name] = normalise_identifiers(df) if normalise else df
         return cls(**out)
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, directory: str, normalise: bool = True) -> "Tables":
         """Read ``<directory>/<dataset>.parquet`` for the six datasets.
 
-        The files are already typed; identifiers are trimmed on read, which
-        Catalyst prunes away for columns a query never touches.
+        The files are in staging form (the staging column names and types),
+        so their schema is given rather than inferred; identifiers are
+        trimmed on read, which Catalyst prunes away for columns a query
+        never touches. Use the ingest path for files in any other shape.
         """
         base = directory.rstrip("/")
         return cls.from_frames(
-            {name: spark.read.parquet(f"{base}/{name}.parquet") for name in SPECS},
+            {name: spark.read.schema(spec.schema).parquet(f"{base}/{name}.parquet")
+             for name, spec in SPECS.items()},
             normalise=normalise,
         )
 
