@@ -307,3 +307,52 @@ def spend_trend_forecast(t: Tables, s: Settings, horizon: int = 6, min_months: i
     return h.select("project_id",
                     F.add_months(last, F.col("k") + 1).alias("month"),
                     (F.col("a") + F.col("b") * (F.col("n") + F.col("k"))).alias("forecast_amount"))
+
+
+# Open POs count as undelivered while their status says so.
+OPEN_PO_STATUSES = ("Open", "Partial")
+
+
+def po_delivery_slip(t: Tables, s: Settings) -> DataFrame:
+    """Open or partly delivered POs past their expected delivery date, with what is still uninvoiced."""
+    as_of = as_date(s.as_of)
+    p = model.po_invoiced(t, s).where(F.col("po_status").isin(*OPEN_PO_STATUSES)
+                                      & (F.col("expected_delivery_date") < as_of))
+    return p.select("po_number", "contract_id", *LINE, "vendor_id", "po_status", "expected_delivery_date",
+                    days_between(as_of, F.col("expected_delivery_date")).alias("days_late"),
+                    "po_amount", _m(F.col("invoiced")).alias("invoiced"),
+                    _m(F.col("po_amount") - F.col("invoiced")).alias("uninvoiced"))
+
+
+# Upper edges, in whole months since the accrual month, of the accrual age bands.
+ACCRUAL_AGE_EDGES = (2, 5)
+
+
+def accrual_aging(t: Tables, s: Settings) -> DataFrame:
+    """Accruals still open at as_of (no reversal yet, or one still to come) by age band per project."""
+    as_of = as_date(s.as_of)
+    a = t.accruals.where(F.col("project_id").isNotNull() & F.col("accrual_month").isNotNull()
+                         & (F.col("reversal_month").isNull() | (F.col("reversal_month") > as_of)))
+    months = F.floor(F.months_between(F.trunc(as_of, "month"), F.trunc(F.col("accrual_month"), "month"))).cast("int")
+    lo, hi = ACCRUAL_AGE_EDGES
+    age = (F.when(months <= lo, F.lit(f"0-{lo} months")).when(months <= hi, F.lit(f"{lo + 1}-{hi} months"))
+           .otherwise(F.lit(f"{hi + 1}+ months")))
+    g = a.groupBy("project_id", age.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("accrual_count"), F.sum("accrued_amount").alias("amount"),
+        F.count_if(F.col("reversal_month").isNull()).alias("without_reversal"))
+    return g.select("project_id", "age_band", "accrual_count", _m(z("amount")).alias("accrued_amount"),
+                    "without_reversal")
+
+
+def vendor_concentration(t: Tables, s: Settings) -> DataFrame:
+    """Each project's largest vendor by invoiced amount and its share of the project's invoicing."""
+    inv = t.vendor_invoices.where(F.col("project_id").isNotNull() & F.col("vendor_id").isNotNull())
+    pv = inv.groupBy("project_id", "vendor_id").agg(F.sum("invoice_amount").alias("amount"))
+    totals = pv.groupBy("project_id").agg(F.sum("amount").alias("project_total"),
+                                          F.count(F.lit(1)).alias("vendor_count"))
+    w = Window.partitionBy("project_id").orderBy(F.col("amount").desc_nulls_last(), F.col("vendor_id"))
+    top = pv.withColumn("r", F.row_number().over(w)).where("r = 1").drop("r")
+    j = top.join(totals, "project_id", "inner")
+    return j.select("project_id", F.col("vendor_id").alias("top_vendor_id"),
+                    _m(F.col("amount")).alias("top_vendor_amount"), _m(F.col("project_total")).alias("project_total"),
+                    pct("amount", "project_total", 2).alias("top_vendor_share_pct"), "vendor_count")

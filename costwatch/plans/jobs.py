@@ -301,3 +301,8 @@ def duplicate_invoice_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     work_root(spark)  # labels are checkpointed under the shared work folder
     t, _ = inputs(spark, tables_dir)
     return groups(t)
+
+
+po_delivery_slip = _op(analytics, "po_delivery_slip")
+accrual_aging = _op(analytics, "accrual_aging")
+vendor_concentration = _op(analytics, "vendor_concentration")
