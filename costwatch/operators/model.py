@@ -138,6 +138,9 @@ def line_facts(t: Tables, s: Settings) -> DataFrame:
     yields one fact row for its own line and one for its PO's line, so the
     invoice table is read once for everything the cost model needs.
     """
+    shared = t.derived.get(("line_facts", s.as_of))
+    if shared is not None:
+        return shared
     as_of = as_date(s.as_of)
     c = t.vendor_contracts
     contracts = c.select(*_fact_row([c.project_id, c.cost_code], contract=c.revised_contract_value))
@@ -159,6 +162,20 @@ def line_facts(t: Tables, s: Settings) -> DataFrame:
     return facts.groupBy(*LINE).agg(*[F.sum(n).alias(n) for n in FACTS])
 
 
+def with_shared_facts(t: Tables, s: Settings) -> Tables:
+    """``t`` with its line facts computed once and checkpointed, for runs that read them often.
+
+    The facts hold one row per line, far fewer than the invoice rows they
+    summarise, so several rules or views reading them scan the inputs once.
+    """
+    import dataclasses
+
+    key = ("line_facts", s.as_of)
+    if key in t.derived:
+        return t
+    return dataclasses.replace(t, derived={**t.derived, key: materialize(line_facts(t, s))})
+
+
 def _remaining() -> Column:
     """PO value less invoices billed against it; NULL when the line's PO amounts are."""
     return F.col("po") - z("invoiced_against_po")

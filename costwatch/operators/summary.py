@@ -56,8 +56,10 @@ def exceptions_summary(t: Tables, s: Settings) -> DataFrame:
 
 
 def extended_exceptions_summary(t: Tables, s: Settings) -> DataFrame:
-    """The six opt-in controls, one row each."""
-    return summarise_rules(EXTENDED_RULES, t, s)
+    """The six opt-in controls, one row each; three of them share the line facts."""
+    from costwatch.operators.model import with_shared_facts
+
+    return summarise_rules(EXTENDED_RULES, with_shared_facts(t, s), s)
 
 
 def run_totals(summary: DataFrame) -> DataFrame:

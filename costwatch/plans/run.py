@@ -56,7 +56,7 @@ def register_views(store: StagingStore, s: Settings) -> DataFrame:
     same rows as the operators. Returns one row per name with its kind.
     """
     spark = store.spark
-    staged = store.tables()
+    staged = model.with_shared_facts(store.tables(), s)
     names = []
     for name, spec in SPECS.items():
         getattr(staged, name).createOrReplaceTempView(spec.target)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -159,9 +159,11 @@ class Tables:
     purchase_orders: DataFrame
     vendor_invoices: DataFrame
     accruals: DataFrame
+    # Results derived from these tables and materialised once for a run, by name.
+    derived: dict = field(default_factory=dict, compare=False, repr=False)
 
     def items(self):
-        return [(f.name, getattr(self, f.name)) for f in fields(self)]
+        return [(f.name, getattr(self, f.name)) for f in fields(self) if f.name != "derived"]
 
     @classmethod
     def from_frames(cls, frames: dict[str, DataFrame], normalise: bool = True) -> "Tables":
