@@ -19,7 +19,7 @@ from costwatch.functions.dates import as_date, days_between, month_start
 from costwatch.functions.money import cr, pct, z
 from costwatch.operators import model
 from costwatch.operators.model import LINE, PAID, UNPAID
-from costwatch.operators.ranking import _nullsafe_join, rank_desc
+from costwatch.operators.ranking import nullsafe_join, rank_desc
 from costwatch.schemas import Tables
 from costwatch.session import materialize
 from costwatch.settings import Settings
@@ -266,7 +266,7 @@ def risk_rank_by_location(t: Tables, s: Settings) -> DataFrame:
     pr = materialize(model.portfolio_risk(t, s).select("project_id", "location", "variance_pct", "combined_risk"))
     ranked = rank_desc(pr, "variance_pct", "location_rank", partition_by=["location"])
     sizes = pr.groupBy("location").agg(F.count(F.lit(1)).alias("location_projects"))
-    return _nullsafe_join(ranked, sizes, ["location"]).select(
+    return nullsafe_join(ranked, sizes, ["location"]).select(
         "project_id", "location", "variance_pct", "combined_risk", "location_rank", "location_projects")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 LEVELS = (Decimal(1), Decimal(1000), Decimal(1000000))
 
 
-def _nullsafe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
+def nullsafe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
     r = right.select(*[F.col(c).alias(f"__r_{c}") for c in cols],
                      *[c for c in right.columns if c not in cols])
     cond = reduce(lambda a, b: a & b, [left[c].eqNullSafe(r[f"__r_{c}"]) for c in cols])
@@ -53,7 +53,7 @@ def count_higher(counts: DataFrame, keys: list[str], value: str, n: str = "n") -
         w = (Window.partitionBy(*keys, *coarser).orderBy(F.col(cur).desc_nulls_last()).rowsBetween(*before))
         h = f"__h{lvl + 1}"
         ranked = totals.select(*group, F.coalesce(F.sum("__t").over(w), F.lit(0)).alias(h))
-        result = _nullsafe_join(result, ranked, group)
+        result = nullsafe_join(result, ranked, group)
         parts.append(h)
 
     higher = reduce(lambda a, b: a + b, [F.col(p) for p in parts])
@@ -69,5 +69,5 @@ def rank_desc(df: DataFrame, value: str, out: str, partition_by: list[str] | Non
     keys = list(partition_by or [])
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
     higher = count_higher(counts, keys, value)
-    joined = _nullsafe_join(df, higher, keys + [value])
+    joined = nullsafe_join(df, higher, keys + [value])
     return joined.withColumn(out, (F.col("higher") + 1).cast("int")).drop("higher")

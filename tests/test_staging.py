@@ -59,3 +59,26 @@ def test_incremental_upsert_by_key_and_project_replacement(spark, scratch):
     assert pos == {"PO1": D("1.00"), "PO2": D("5.00"), "PO3": D("3.00")}
     inv = sorted((r.invoice_number, r.project_id) for r in store.read("stg_vendor_invoices").collect())
     assert inv == [("N1", "P1"), ("N1", "P1"), ("N2", "P2")]
+
+
+def test_sql_views_read_like_the_operators(spark, scratch, data_root):
+    import datetime as dt
+
+    from costwatch import Settings
+    from costwatch.operators import model
+    from costwatch.plans.run import register_views
+    from costwatch.sources.staging import parquet_sources
+    from tests.compare import rows_of
+
+    d = f"{data_root}/sf0.001"
+    s = Settings(as_of=dt.date(2026, 3, 31))
+    store = StagingStore(spark, f"{scratch}/wh")
+    load_all(store, parquet_sources(spark, d))
+    names = {r.name: r.kind for r in register_views(store, s).collect()}
+    assert len(names) == 15 and names["stg_accruals"] == "table" and names["vw_portfolio_risk"] == "view"
+    staged = store.tables()
+    via_sql = sorted(rows_of(spark.sql("SELECT * FROM vw_unified_cost"))[1])
+    direct = sorted(rows_of(model.unified_cost(staged, s))[1])
+    assert via_sql == direct
+    assert spark.sql("SELECT count(*) AS n FROM stg_vendor_invoices").collect()[0].n == \
+        spark.read.parquet(f"{d}/vendor_invoices.parquet").count()
