@@ -356,3 +356,18 @@ def vendor_concentration(t: Tables, s: Settings) -> DataFrame:
     return j.select("project_id", F.col("vendor_id").alias("top_vendor_id"),
                     _m(F.col("amount")).alias("top_vendor_amount"), _m(F.col("project_total")).alias("project_total"),
                     pct("amount", "project_total", 2).alias("top_vendor_share_pct"), "vendor_count")
+
+
+def contract_expiry(t: Tables, s: Settings, horizon_days: int = 90) -> DataFrame:
+    """Contracts with status exactly 'Active' ending within ``horizon_days`` of as_of (or already ended),
+    with the value not yet ordered against them."""
+    as_of = as_date(s.as_of)
+    po = (t.purchase_orders.where(F.col("contract_id").isNotNull())
+          .groupBy("contract_id").agg(F.sum("po_amount").alias("po")))
+    c = (t.vendor_contracts.where((F.col("contract_status") == "Active")
+                                  & (F.col("contract_end_date") <= F.date_add(as_of, horizon_days)))
+         .join(po, "contract_id", "left"))
+    return c.select("contract_id", *LINE, "vendor_id", "contract_end_date",
+                    days_between(F.col("contract_end_date"), as_of).alias("days_to_end"),
+                    "revised_contract_value", _m(z("po")).alias("total_po"),
+                    _m(F.col("revised_contract_value") - z("po")).alias("uncommitted"))

@@ -306,3 +306,5 @@ def duplicate_invoice_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 po_delivery_slip = _op(analytics, "po_delivery_slip")
 accrual_aging = _op(analytics, "accrual_aging")
 vendor_concentration = _op(analytics, "vendor_concentration")
+
+contract_expiry = _op(analytics, "contract_expiry")
