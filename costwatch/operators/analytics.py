@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costwatch.functions.dates import as_date, days_between, month_start
-from costwatch.functions.money import cr, pct, z
+from costwatch.functions.money import pct, z
 from costwatch.operators import model
 from costwatch.operators.model import LINE, PAID, UNPAID
 from costwatch.operators.ranking import nullsafe_join, rank_desc

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costwatch.functions.dates import as_date, days_between
-from costwatch.functions.money import band, cr, cr4, pct, pct_at_most, to_money_sum, z
+from costwatch.functions.money import cr, cr4, pct, pct_at_most, to_money_sum, z
 from costwatch.operators.ranking import rank_desc
 from costwatch.session import materialize
 from costwatch.schemas import Tables

@@ -136,7 +136,16 @@ def csv_sources(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
 
 
 def _changed_by_key(current: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    return current.join(changes.select(*key).distinct(), key, "left_anti").unionByName(changes)
+    """Rows of ``current`` whose key the changes do not carry, plus the changes.
+
+    Keys compare null-safely: invoices without a project form one group
+    that a change set replaces like any other project.
+    """
+    from functools import reduce
+
+    keys = changes.select(*[F.col(k).alias(f"__c_{k}") for k in key]).distinct()
+    cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(keys[f"__c_{k}"]) for k in key])
+    return current.join(keys, cond, "left_anti").unionByName(changes)
 
 
 def incremental_load(store: StagingStore, changes: Mapping[str, DataFrame]) -> DataFrame:
@@ -145,7 +154,8 @@ def incremental_load(store: StagingStore, changes: Mapping[str, DataFrame]) -> D
     Keyed datasets are upserted: a change replaces the staged row with the
     same key, a new key is added. Invoices have no key, so a change set
     carries the complete invoice rows of every project it touches and
-    replaces those projects' rows. Datasets absent from ``changes`` are
+    replaces those projects' rows (rows without a project count as one
+    project). Datasets absent from ``changes`` are
     left as they are. Changes pass the same column and key checks as a
     full load, and each table is republished whole.
     """

@@ -45,20 +45,22 @@ def test_incremental_upsert_by_key_and_project_replacement(spark, scratch):
     src = _sources(spark,
                    purchase_orders=[{"po_number": "PO1", "po_amount": D("1.00")}, {"po_number": "PO2", "po_amount": D("2.00")}],
                    vendor_invoices=[{"invoice_number": "N1", "project_id": "P1", "invoice_amount": D("1.00")},
-                                    {"invoice_number": "N2", "project_id": "P2", "invoice_amount": D("2.00")}])
+                                    {"invoice_number": "N2", "project_id": "P2", "invoice_amount": D("2.00")},
+                                    {"invoice_number": "N0", "project_id": None, "invoice_amount": D("3.00")}])
     load_all(store, src)
     changes = {
         "purchase_orders": frame(spark, "purchase_orders", [{"po_number": " PO2", "po_amount": D("5.00")},
                                                              {"po_number": "PO3", "po_amount": D("3.00")}]),
         "vendor_invoices": frame(spark, "vendor_invoices", [
             {"invoice_number": "N1", "project_id": "P1", "invoice_amount": D("1.00")},
-            {"invoice_number": "N1", "project_id": "P1", "invoice_amount": D("1.00")}]),
+            {"invoice_number": "N1", "project_id": "P1", "invoice_amount": D("1.00")},
+            {"invoice_number": "N0", "project_id": None, "invoice_amount": D("3.00")}]),
     }
     incremental_load(store, changes)
     pos = {r.po_number: r.po_amount for r in store.read("stg_purchase_orders").collect()}
     assert pos == {"PO1": D("1.00"), "PO2": D("5.00"), "PO3": D("3.00")}
-    inv = sorted((r.invoice_number, r.project_id) for r in store.read("stg_vendor_invoices").collect())
-    assert inv == [("N1", "P1"), ("N1", "P1"), ("N2", "P2")]
+    inv = sorted((r.invoice_number, r.project_id or "") for r in store.read("stg_vendor_invoices").collect())
+    assert inv == [("N0", ""), ("N1", "P1"), ("N1", "P1"), ("N2", "P2")]
 
 
 def test_sql_views_read_like_the_operators(spark, scratch, data_root):
