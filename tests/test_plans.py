@@ -33,13 +33,19 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "accrual_reason" in plan
 
 
-def test_results_do_not_depend_on_partition_count(spark, data_root):
+@pytest.mark.parametrize("name", ["unified_cost", "portfolio_risk", "risk_rank_by_location",
+                                  "duplicate_invoice_groups", "po_cumulative_invoicing"])
+def test_results_do_not_depend_on_partition_count(spark, data_root, name):
     d = f"{data_root}/sf0.001"
-    before = sorted(map(tuple, jobs.unified_cost(spark, d).collect()))
+
+    def rows():
+        return sorted(map(repr, getattr(jobs, name)(spark, d).collect()))
+
+    before = rows()
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        after = sorted(map(tuple, jobs.unified_cost(spark, d).collect()))
+        after = rows()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
