@@ -3,10 +3,11 @@
 ``rank = 1 + rows with a strictly higher value`` (NULLs after every value,
 sharing one rank). Rows are first reduced to one row per distinct value,
 then the count of higher values is summed through a hierarchy of value
-buckets: within a bucket of the finest level, then among buckets of the
-next level, and so on. Every window is partitioned by a bucket, so no task
-holds more than about a thousand rows per level; only the top level,
-whose rows are distinct values of ``value / 10^6``, is ordered whole.
+buckets: within a bucket of whole units, then among those buckets inside a
+bucket of a thousand units, then among the thousand-unit buckets. The
+first two windows are partitioned by a bucket, so for a value with two
+decimals no task holds more than a thousand rows; only the top level, one
+row per thousand units of the value's range, is ordered whole.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bucket widths, in units of the ranked value, from finest to coarsest.
-LEVELS = (Decimal(1), Decimal(1000), Decimal(1000000))
+LEVELS = (Decimal(1), Decimal(1000))
 
 
 def nullsafe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str = "left") -> DataFrame:
