@@ -23,9 +23,14 @@ DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "costwatch", **conf: str) -> SparkSession:
-    """A session with the defaults above plus ``conf`` (dots written as ``__``)."""
-    b = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", app: str = "costwatch", **conf: str) -> SparkSession:
+    """A session with the defaults above plus ``conf`` (dots written as ``__``).
+
+    With ``master=None`` the master comes from the launcher (``spark-submit``).
+    """
+    b = SparkSession.builder.appName(app)
+    if master:
+        b = b.master(master)
     for k, v in DEFAULTS.items():
         b = b.config(k, v)
     for k, v in conf.items():

@@ -49,3 +49,20 @@ def test_results_do_not_depend_on_partition_count(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert before == after
+
+
+def test_command_line_writes_a_job_result(spark, data_root, scratch):
+    import os
+    import subprocess
+    import sys
+
+    from costwatch.__main__ import job_names
+
+    assert {"portfolio_risk", "exceptions_summary", "load_all", "duplicate_invoice_groups"} <= set(job_names())
+    out = f"{scratch}/aging"
+    subprocess.run([sys.executable, "-m", "costwatch", "aging_waterfall", f"{data_root}/sf0.001", out,
+                    "--as-of", "2026-03-31", "--master", "local[2]"], check=True, capture_output=True, timeout=600,
+                   cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    got = sorted(map(tuple, spark.read.parquet(out).collect()))
+    want = sorted(map(tuple, jobs.aging_waterfall(spark, f"{data_root}/sf0.001").collect()))
+    assert got == want
