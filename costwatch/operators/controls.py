@@ -109,8 +109,8 @@ def po_open_no_invoice(t: Tables, s: Settings) -> DataFrame:
 
 
 def _invoiced_by_po(t: Tables, s: Settings) -> DataFrame:
-    return (model.invoice_rollup(t, s).where(F.col("po_number").isNotNull())
-            .groupBy("po_number").agg(F.sum("amount").alias("I")))
+    return (t.vendor_invoices.where(F.col("po_number").isNotNull())
+            .groupBy("po_number").agg(F.sum("invoice_amount").alias("I")))
 
 
 def po_over_invoiced(t: Tables, s: Settings) -> DataFrame:

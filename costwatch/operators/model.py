@@ -41,10 +41,9 @@ def _sum_when(cond, amount: str = "invoice_amount"):
 def invoice_rollup(t: Tables, s: Settings) -> DataFrame:
     """Invoices reduced to one row per (po_number, project_id, cost_code).
 
-    Shared by po_totals, invoice_totals and the cash-flow view, so the
-    invoice table (the largest) is scanned and shuffled once per plan;
-    Spark reuses the exchange wherever the rollup appears. Every row
-    counts, repeats included; statuses compare exactly.
+    The grain the line facts need: each row can be booked both to its own
+    line and to its PO's line. Every row counts, repeats included;
+    statuses compare exactly.
     """
     inv = t.vendor_invoices
     status = F.col("payment_status")
@@ -70,8 +69,8 @@ def contract_totals(t: Tables) -> DataFrame:
 
 def po_invoiced(t: Tables, s: Settings) -> DataFrame:
     """Each PO with the amount invoiced against it (0 when nothing matched)."""
-    by_po = (invoice_rollup(t, s).where(F.col("po_number").isNotNull())
-             .groupBy("po_number").agg(F.sum("amount").alias("invoiced")))
+    by_po = (t.vendor_invoices.where(F.col("po_number").isNotNull())
+             .groupBy("po_number").agg(F.sum("invoice_amount").alias("invoiced")))
     return (t.purchase_orders.join(by_po, "po_number", "left")
             .withColumn("invoiced", z("invoiced")))
 
@@ -97,13 +96,13 @@ def po_totals(t: Tables, s: Settings | None = None) -> DataFrame:
 
 def invoice_totals(t: Tables, s: Settings | None = None) -> DataFrame:
     """Invoice count and value per invoice line, split into exactly 'Paid' and 'Unpaid'."""
-    s = s or Settings()
-    return invoice_rollup(t, s).groupBy(*LINE).agg(
-        F.sum("invoice_count").alias("invoice_count"),
-        to_money_sum(F.sum("amount")).alias("total_invoiced"),
-        to_money_sum(z(F.sum("paid"))).alias("total_paid"),
-        to_money_sum(z(F.sum("unpaid"))).alias("total_unpaid"),
-    ).withColumn("invoice_count", F.col("invoice_count").cast("long"))
+    status = F.col("payment_status")
+    return t.vendor_invoices.groupBy(*LINE).agg(
+        F.count("invoice_number").alias("invoice_count"),
+        to_money_sum(F.sum("invoice_amount")).alias("total_invoiced"),
+        to_money_sum(z(_sum_when(status == PAID))).alias("total_paid"),
+        to_money_sum(z(_sum_when(status == UNPAID))).alias("total_unpaid"),
+    )
 
 
 def accrual_totals(t: Tables) -> DataFrame:
