@@ -29,11 +29,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def dec(value: str | int | Decimal) -> Column:
-    """A decimal literal; never a double."""
-    return F.lit(Decimal(str(value)))
-
-
 def z(c: Column | str) -> Column:
     """``coalesce(c, 0)`` in the money working type."""
     return F.coalesce(_col(c).cast(WORK), F.lit(Decimal("0.00")).cast(WORK))
@@ -92,19 +87,6 @@ def pct_at_most(n: Column | str, d: Column | str, limit: Decimal) -> Column:
     return ratio_cmp(n, d, "<=", Decimal(limit) / Decimal(100))
 
 
-def band(value: Column, edges: tuple, labels: tuple[str, ...], inclusive: bool = True) -> Column:
-    """Label ``value`` by ascending ``edges``; ``labels`` has one more entry.
-
-    With ``inclusive`` a value equal to an edge falls in the lower band.
-    A NULL value gets the last label.
-    """
-    expr = None
-    for edge, label in zip(edges, labels):
-        cond = value <= F.lit(edge) if inclusive else value < F.lit(edge)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr.otherwise(labels[-1])
-
-
 def to_money_sum(c: Column) -> Column:
     """Cast an aggregate to the ``decimal(38, 2)`` reported for sums."""
     return c.cast(T.DecimalType(38, 2))

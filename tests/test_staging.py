@@ -84,3 +84,26 @@ def test_sql_views_read_like_the_operators(spark, scratch, data_root):
     assert via_sql == direct
     assert spark.sql("SELECT count(*) AS n FROM stg_vendor_invoices").collect()[0].n == \
         spark.read.parquet(f"{d}/vendor_invoices.parquet").count()
+
+
+def test_full_run_from_csv_files(spark, scratch):
+    import datetime as dt
+
+    from costwatch import Settings
+    from costwatch.plans.run import run_all
+    from costwatch.sources.csv import write_csv
+    from costwatch.sources.staging import csv_sources
+    from tests.builders import golden
+
+    t = golden(spark)
+    for name, df in t.items():
+        write_csv(df, f"{scratch}/landing/{name}.csv")
+    s = Settings(as_of=dt.date(2024, 6, 30))
+    from_csv = StagingStore(spark, f"{scratch}/wh_csv")
+    totals = run_all(from_csv, csv_sources(spark, f"{scratch}/landing"), s).collect()[0]
+    assert (totals.total_rules, totals.passed, totals.failed, totals.total_exposure_cr) == (9, 0, 9, D("223.01"))
+    direct = StagingStore(spark, f"{scratch}/wh_direct")
+    load_all(direct, dict(t.items()))
+    for spec in SPECS.values():
+        a, b = from_csv.read(spec.target), direct.read(spec.target)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, spec.name
