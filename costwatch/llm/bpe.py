@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from costwatch.llm.words import offsets, slices
+
 # The split pattern of the byte-level vocabularies: contractions, letters,
 # numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -132,13 +134,6 @@ class Encoder:
         return [b"".join([*map(plain, head), *map(after, rest)]) for head, rest in cut]
 
 
-def _slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
-    """Runs of rows whose sizes add up to about ``most``; a larger row stands alone."""
-    groups = np.cumsum(sizes) // most
-    edges = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(sizes)]
-    return (slice(a, b) for a, b in zip(edges, edges[1:], strict=False) if b > a)
-
-
 # What a worker process has made of a vocabulary, by use and digest of the vocabulary.
 _made: dict[tuple[str, bytes], object] = {}
 
@@ -159,7 +154,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], *, id_col: str = "doc_id",
         encoder = _made.get(known) or _made.setdefault(known, Encoder(sent.value))
         for batch in batches:
             texts = batch["text"]
-            for part in _slices(np.diff(_offsets(texts)), SLICE_CHARS):
+            for part in slices(np.diff(offsets(texts)), SLICE_CHARS):
                 rows = encoder.encode(texts[part].to_pylist())
                 ends = np.cumsum([0] + [len(r) // 4 for r in rows]).astype(np.int32)
                 ids = np.frombuffer(b"".join(rows), dtype=np.int32)
@@ -171,12 +166,6 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], *, id_col: str = "doc_id",
     return texts.mapInArrow(encoded, schema).withColumnRenamed("id", id_col)
 
 
-def _offsets(texts: pa.Array) -> np.ndarray:
-    """Where each text of an Arrow string column starts in its data, and the end of the last."""
-    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
-    return np.frombuffer(texts.buffers()[1], dtype=width)[texts.offset:texts.offset + len(texts) + 1]
-
-
 JOINED = """
 SELECT row, string_agg(piece, '' ORDER BY position) AS text FROM ids JOIN pieces USING (id) GROUP BY row ORDER BY row
 """
@@ -202,7 +191,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], *, id_col: str = "doc_id"
         largest = max(sent.value.values(), default=-1)
         for batch in batches:
             ids = batch["ids"]
-            for part in _slices(np.diff(ids.offsets.to_numpy()), SLICE_IDS):
+            for part in slices(np.diff(ids.offsets.to_numpy()), SLICE_IDS):
                 some = ids[part]
                 flat, lengths = some.flatten(), np.diff(some.offsets.to_numpy())
                 if len(flat) and not 0 <= flat.to_numpy().min() <= flat.to_numpy().max() <= largest:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costwatch.llm import bpe, lines, mixing, sharding
+from costwatch.llm import bpe, lines, mixing, near_duplicates, sharding
 
 # Shards that a training run reads side by side.
 SHARDS = [f"shard-{k:04d}" for k in range(512)]
@@ -45,3 +45,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return bpe.round_trip(table(spark, folder, "documents"), vocabulary())
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates and how many documents it is linked with."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))
