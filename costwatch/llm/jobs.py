@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costwatch.llm import bpe, lines, mixing, near_duplicates, passages, sharding
+from costwatch.llm import bpe, lines, mixing, near_duplicates, passages, quality, sharding
 
 # Shards that a training run reads side by side.
 SHARDS = [f"shard-{k:04d}" for k in range(512)]
@@ -56,3 +56,19 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages of 20 words that stand earlier in the corpus."""
     kept = passages.drop_repeats(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+# Documents that score less are rejected.
+GOOD = 0.3
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learnt from four fifths of the labels; ``held_out`` marks the last fifth."""
+    def held_out(doc_id: Column) -> Column:
+        return F.crc32(doc_id.cast("string")) % 5 == 0
+
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels")
+    model = quality.train(docs, labels.where(~held_out(F.col("doc_id"))))
+    return quality.score(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
