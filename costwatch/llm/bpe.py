@@ -207,9 +207,13 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], *, id_col: str = "doc_id"
     return rows.mapInArrow(decoded, schema).withColumnsRenamed({"id": id_col, "ids": ids_col})
 
 
-def round_trip(docs: DataFrame, ranks: dict[bytes, int], *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: ``n_tokens`` and digests of its ids (decimal, one space between) and of the decoded bytes."""
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], *, id_col: str = "doc_id", text_col: str = "text",
+               keep_ids: bool = False) -> DataFrame:
+    """Per document: ``n_tokens`` and digests of its ids (decimal, one space between) and of the decoded bytes.
+
+    With ``keep_ids``, the ``ids`` themselves too.
+    """
     back = decode(encode(docs, ranks, id_col=id_col, text_col=text_col), ranks, id_col=id_col)
     decimal = F.array_join(F.col("ids").cast("array<string>"), " ")
     return back.select(id_col, F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(decimal, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+                       F.sha2(decimal, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"), *["ids"] * keep_ids)

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costwatch.graph import components
+
 
 def in_blocks(df: DataFrame, key: str, size: Column, salt: str, block: int) -> DataFrame:
     """Rows dealt so that any two rows of a key meet, in groups of at most about ``2 * block`` rows.
@@ -70,3 +72,18 @@ def roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         while (root[root] != root).any():
             root = root[root]
     return root
+
+
+def classes(items: DataFrame, checked: DataFrame) -> DataFrame:
+    """``items`` (node, id, copies, ...) with ``class_id``, the least id that links lead to, and ``n_links``.
+
+    ``checked`` (node, links, root) says how many others a comparison linked with a
+    node, and a node that links lead to; a node may have several rows. Copies of one
+    item are linked with each other.
+    """
+    links = checked.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = items.join(links, "node", "left").join(components(checked.select("node", "root")), "node", "left") \
+        .withColumn("component", F.coalesce("component", "node"))
+    least = linked.groupBy("component").agg(F.min("id").alias("class_id"))
+    return linked.join(least, "component").withColumn("n_links", F.col("copies") - 1 + F.coalesce("links", F.lit(0))) \
+        .drop("node", "id", "copies", "links", "component")

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costwatch.llm import bpe, lines, mixing, near_duplicates, passages, quality, sharding
+from costwatch.llm import bpe, lines, mixing, near_duplicates, passages, quality, sharding, vectors
 
 # Shards that a training run reads side by side.
 SHARDS = [f"shard-{k:04d}" for k in range(512)]
@@ -72,3 +72,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(docs, labels.where(~held_out(F.col("doc_id"))))
     return quality.score(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's group of near duplicates and how many embeddings it is linked with."""
+    return vectors.near_vectors(table(spark, folder, "embeddings"))

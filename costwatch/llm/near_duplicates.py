@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costwatch.graph import components
-from costwatch.llm.groups import in_blocks, roots, whole
+from costwatch.llm.groups import classes, in_blocks, roots, whole
 from costwatch.llm.store import stored
 from costwatch.llm.words import SLICE_BYTES, mixed, offsets, slices, words
 
@@ -190,12 +190,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     with_text = known.select("id", "copy_of", "text").join(members.hint("shuffle_hash"), ["id", "copy_of"]).drop("id", "copy_of")
     checked = stored(_verified(in_blocks(with_text, "near", F.col("size"), "node", BLOCK), n, threshold), "links")
 
-    classes = components(checked.select("node", "root"))
-    links = checked.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = texts.select("node", "id", "copy_of", "copies").join(links, "node", "left").join(classes, "node", "left") \
-        .withColumn("component", F.coalesce("component", "node"))
-    least = linked.groupBy("component").agg(F.min("id").alias("class_id"))
-    found = linked.join(least, "component").select("copy_of", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    found = classes(texts.select("node", "id", "copy_of", "copies"), checked)
     out = rows.select("id", F.when(F.col("id").isNotNull(), F.col("copy_of")).alias("copy_of")).join(found, "copy_of", "left")
     return out.select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
                       F.coalesce(F.col("id") == F.col("class_id"), F.lit(True)).alias("kept"))
