@@ -151,6 +151,6 @@ def drop_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     prefixes = _prefixes(rows, window)
     shared = prefixes.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("prefix")
     passages = _candidates(joined(prefixes.join(shared, "prefix").select("id", "prefix"), "shared"), window)
-    first = passages.groupBy("passage").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("passage", "first")
+    first = passages.groupBy("passage").agg(F.min("id").alias("first"))
     earlier = passages.join(first, "passage").where("id > first").select("id", "passage")
     return _kept(joined(earlier, "earlier"), window).withColumnRenamed("id", id_col)
