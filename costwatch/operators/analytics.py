@@ -329,13 +329,15 @@ ACCRUAL_AGE_EDGES = (2, 5)
 
 
 def accrual_aging(t: Tables, s: Settings) -> DataFrame:
-    """Accruals still open at as_of (no reversal yet, or one still to come) by age band per project."""
+    """Accruals still open at as_of (no reversal yet, or one still to come) by age band per project.
+
+    Accruals without a month are in the band "unknown", those without a project in a group of their own.
+    """
     as_of = as_date(s.as_of)
-    a = t.accruals.where(F.col("project_id").isNotNull() & F.col("accrual_month").isNotNull()
-                         & (F.col("reversal_month").isNull() | (F.col("reversal_month") > as_of)))
+    a = t.accruals.where(F.col("reversal_month").isNull() | (F.col("reversal_month") > as_of))
     months = F.floor(F.months_between(F.trunc(as_of, "month"), F.trunc(F.col("accrual_month"), "month"))).cast("int")
     lo, hi = ACCRUAL_AGE_EDGES
-    age = (F.when(months <= lo, F.lit(f"0-{lo} months")).when(months <= hi, F.lit(f"{lo + 1}-{hi} months"))
+    age = (F.when(months.isNull(), F.lit("unknown")).when(months <= lo, F.lit(f"0-{lo} months")).when(months <= hi, F.lit(f"{lo + 1}-{hi} months"))
            .otherwise(F.lit(f"{hi + 1}+ months")))
     g = a.groupBy("project_id", age.alias("age_band")).agg(
         F.count(F.lit(1)).alias("accrual_count"), F.sum("accrued_amount").alias("amount"),
@@ -345,14 +347,17 @@ def accrual_aging(t: Tables, s: Settings) -> DataFrame:
 
 
 def vendor_concentration(t: Tables, s: Settings) -> DataFrame:
-    """Each project's largest vendor by invoiced amount and its share of the project's invoicing."""
-    inv = t.vendor_invoices.where(F.col("project_id").isNotNull() & F.col("vendor_id").isNotNull())
-    pv = inv.groupBy("project_id", "vendor_id").agg(F.sum("invoice_amount").alias("amount"))
-    totals = pv.groupBy("project_id").agg(F.sum("amount").alias("project_total"),
-                                          F.count(F.lit(1)).alias("vendor_count"))
-    w = Window.partitionBy("project_id").orderBy(F.col("amount").desc_nulls_last(), F.col("vendor_id"))
-    top = pv.withColumn("r", F.row_number().over(w)).where("r = 1").drop("r")
-    j = top.join(totals, "project_id", "inner")
+    """Each project's largest vendor by invoiced amount and its share of all invoicing of the project.
+
+    Invoices without a vendor count in the project's total only.
+    """
+    pv = t.vendor_invoices.where(F.col("project_id").isNotNull()).groupBy("project_id", "vendor_id") \
+        .agg(F.sum("invoice_amount").alias("amount"))
+    rank = F.struct(F.col("amount").isNotNull(), "amount", -F.col("vendor_id").cast("long"))
+    j = pv.groupBy("project_id").agg(
+        F.sum("amount").alias("project_total"), F.count("vendor_id").alias("vendor_count"),
+        F.max_by(F.struct("vendor_id", "amount"), F.when(F.col("vendor_id").isNotNull(), rank)).alias("top")) \
+        .where("vendor_count > 0").select("*", "top.*")
     return j.select("project_id", F.col("vendor_id").alias("top_vendor_id"),
                     _m(F.col("amount")).alias("top_vendor_amount"), _m(F.col("project_total")).alias("project_total"),
                     pct("amount", "project_total", 2).alias("top_vendor_share_pct"), "vendor_count")

@@ -319,11 +319,16 @@ def cashflow_projection(t: Tables, s: Settings | None = None) -> DataFrame:
     )
 
 
+def aging_labels(s: Settings, suffix: str = "Days") -> tuple[str, ...]:
+    """Labels of overdue buckets, youngest first."""
+    a, b, c = s.aging_edges
+    return f"0-{a} {suffix}", f"{a + 1}-{b} {suffix}", f"{b + 1}-{c} {suffix}", f"{c}+ {suffix}"
+
+
 def aging_bucket(days, s: Settings, upper: bool = True):
     """Aging label for days overdue; a NULL due date lands in the oldest bucket."""
     a, b, c = s.aging_edges
-    suffix = "Days" if upper else "days"
-    labels = (f"0-{a} {suffix}", f"{a + 1}-{b} {suffix}", f"{b + 1}-{c} {suffix}", f"{c}+ {suffix}")
+    labels = aging_labels(s, "Days" if upper else "days")
     expr = F.when(days <= 0, "Not Yet Due") if upper else None
     for edge, label in zip((a, b, c), labels):
         cond = days <= edge

@@ -19,7 +19,6 @@ from costwatch.schemas import Tables
 from costwatch.settings import Settings
 
 D38_2 = T.DecimalType(38, 2)
-AGING_ORDER = ("Not Yet Due", "0-30 Days", "31-60 Days", "61-90 Days", "90+ Days")
 
 
 def portfolio_kpis(t: Tables, s: Settings) -> DataFrame:
@@ -119,9 +118,10 @@ def aging_waterfall(t: Tables, s: Settings) -> DataFrame:
     """Count, amount and running amount of unpaid invoices per bucket, always five rows."""
     aging = model.invoice_aging(t, s).groupBy("aging_bucket").agg(
         F.count(F.lit(1)).alias("invoice_count"), F.sum("invoice_amount").alias("amount"))
+    labels = ("Not Yet Due", *model.aging_labels(s))
     order = F.col("id").cast("int")
-    label = F.element_at(F.array(*[F.lit(b) for b in AGING_ORDER]), order)
-    buckets = t.vendor_invoices.sparkSession.range(1, len(AGING_ORDER) + 1).select(
+    label = F.element_at(F.array(*[F.lit(b) for b in labels]), order)
+    buckets = t.vendor_invoices.sparkSession.range(1, len(labels) + 1).select(
         label.alias("aging_bucket"), order.alias("bucket_order"))
     j = buckets.join(F.broadcast(aging), "aging_bucket", "left")
     running = Window.orderBy("bucket_order").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -8,8 +8,8 @@ SELECT project_id, vendor_id AS top_vendor_id, CAST(amount AS DECIMAL(38,2)) AS
        vendor_count
 FROM (SELECT project_id, vendor_id, amount,
              sum(amount) OVER (PARTITION BY project_id) AS project_total,
-             count(*) OVER (PARTITION BY project_id) AS vendor_count,
-             row_number() OVER (PARTITION BY project_id ORDER BY amount DESC NULLS LAST, vendor_id) AS r
+             count(vendor_id) OVER (PARTITION BY project_id) AS vendor_count,
+             row_number() OVER (PARTITION BY project_id ORDER BY vendor_id IS NULL, amount DESC NULLS LAST, vendor_id) AS r
       FROM (SELECT project_id, vendor_id, sum(invoice_amount) AS amount FROM vi
-            WHERE project_id IS NOT NULL AND vendor_id IS NOT NULL GROUP BY 1, 2))
-WHERE r = 1
+            WHERE project_id IS NOT NULL GROUP BY 1, 2))
+WHERE r = 1 AND vendor_id IS NOT NULL

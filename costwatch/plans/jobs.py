@@ -218,14 +218,15 @@ spend_trend_forecast = _op(analytics, "spend_trend_forecast")
 
 # Ingest, staging and the whole run -------------------------------------------
 #
-# These jobs write staging tables into a fresh folder of their own under the
-# session's shared work folder (``spark.checkpoint.dir``).
+# These jobs write staging tables into the folder that the session setting
+# ``costwatch.warehouse`` names, replacing what it holds. Without the setting each
+# call takes a fresh folder under the shared work folder (``spark.checkpoint.dir``).
 
 def _store(spark: SparkSession, name: str):
     from costwatch.session import new_run_dir
     from costwatch.sources.staging import StagingStore
 
-    return StagingStore(spark, new_run_dir(spark, name))
+    return StagingStore(spark, spark.conf.get("costwatch.warehouse", None) or new_run_dir(spark, name))
 
 
 def normalise_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -189,12 +189,3 @@ class Tables:
              for name, spec in SPECS.items()},
             normalise=normalise,
         )
-
-    @classmethod
-    def from_staging(cls, spark: SparkSession, warehouse: str) -> "Tables":
-        """Read the ``stg_<dataset>`` tables written by the staging load."""
-        base = warehouse.rstrip("/")
-        return cls.from_frames(
-            {name: spark.read.parquet(f"{base}/{spec.target}") for name, spec in SPECS.items()},
-            normalise=False,
-        )

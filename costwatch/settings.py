@@ -35,8 +35,6 @@ class Settings:
     stress_factor: Decimal = Decimal("1.10")
     # Contracts above budget by more than this share are over-contracted.
     over_contracting: Decimal = Decimal("0.20")
-    # Rupees per crore, the reporting unit.
-    unit: Decimal = Decimal("10000000")
 
     @property
     def cutoff(self) -> _dt.date:

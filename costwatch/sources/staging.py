@@ -3,7 +3,7 @@
 Each write of a table goes to a fresh version folder
 ``<root>/<table>/v-<seq>-<token>/`` and is then published by creating an
 empty marker ``<root>/<table>/_commits/<seq>-<token>``. Readers open the
-version named by the greatest marker, so they see either the old rows or
+version named by the greatest marker (each is numbered one above the last), so they see either the old rows or
 the new rows of a table, never a mix, and a write that stopped part-way
 (no marker) is simply never read. A rerun writes and publishes a new
 version; unpublished versions can be vacuumed by the operator.
@@ -11,7 +11,6 @@ version; unpublished versions can be vacuumed by the operator.
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Mapping
 
@@ -59,10 +58,16 @@ class StagingStore:
 
         The count is observed while writing, so the data is read once.
         """
-        seq = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+        last = self._commits(table)[-1:]
+        seq = f"{int(last[0].split('-')[0]) + 1 if last else 1:020d}-{uuid.uuid4().hex[:12]}"
         obs = Observation(f"rows_{table}_{seq[-12:]}")
         observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("errorifexists").parquet(f"{self.root}/{table}/v-{seq}")
+        version = f"{self.root}/{table}/v-{seq}"
+        try:
+            observed.write.mode("errorifexists").parquet(version)
+        except Exception:
+            self._fs.delete(self._Path(version), True)  # what this attempt wrote
+            raise
         rows = int(obs.get["rows"])
         marker = self._Path(f"{self.root}/{table}/{COMMITS}/{seq}")
         self._fs.mkdirs(marker.getParent())
@@ -91,7 +96,7 @@ def check_keys(staged: Mapping[str, DataFrame], sample: int = 20) -> None:
     head = found.limit(sample).collect()
     if head:
         detail = "; ".join(f"{r.dataset} {r.issue} {r.key_value!r} x{r.row_count}" for r in head)
-        raise KeyViolationError(f"primary key check failed, nothing written: {detail}")
+        raise KeyViolationError(f"primary key check failed with {found.count()} findings, nothing written: {detail}")
 
 
 def write_tables(store: StagingStore, frames: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -136,11 +141,7 @@ def csv_sources(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
 
 
 def _changed_by_key(current: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``current`` whose key the changes do not carry, plus the changes.
-
-    Keys compare null-safely: invoices without a project form one group
-    that a change set replaces like any other project.
-    """
+    """Rows of ``current`` whose key the changes do not carry, plus the changes. Keys compare null-safely."""
     from functools import reduce
 
     keys = changes.select(*[F.col(k).alias(f"__c_{k}") for k in key]).distinct()
@@ -148,25 +149,34 @@ def _changed_by_key(current: DataFrame, changes: DataFrame, key: list[str]) -> D
     return current.join(keys, cond, "left_anti").unionByName(changes)
 
 
+def _changed_invoices(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Invoices replaced by vendor and number; of those without a number, only copies not yet staged are added."""
+    numbered = F.col("invoice_number").isNotNull()
+    merged = _changed_by_key(current.where(numbered), changes.where(numbered), ["vendor_id", "invoice_number"])
+    unnumbered = current.where(~numbered)
+    return merged.unionByName(unnumbered).unionByName(changes.where(~numbered).exceptAll(unnumbered))
+
+
 def incremental_load(store: StagingStore, changes: Mapping[str, DataFrame]) -> DataFrame:
     """Apply new and changed source rows to the staging tables instead of a full reload.
 
     Keyed datasets are upserted: a change replaces the staged row with the
-    same key, a new key is added. Invoices have no key, so a change set
-    carries the complete invoice rows of every project it touches and
-    replaces those projects' rows (rows without a project count as one
-    project). Datasets absent from ``changes`` are
-    left as they are. Changes pass the same column and key checks as a
-    full load, and each table is republished whole.
+    same key, a new key is added. Invoices have no key; a change set carries
+    all rows of each vendor's invoice number that it names and replaces
+    those. Rows without a number are added unless as many equal ones are
+    staged. All other staged rows stay, as do datasets absent from
+    ``changes``. Changes pass the same column and key checks as a full load,
+    and each table is republished whole; applying a set twice changes nothing.
     """
     staged = {name: conform(df, SPECS[name]) for name, df in changes.items()}
     merged = {}
     for name, df in staged.items():
         spec = SPECS[name]
         current = store.read(spec.target)
-        key = list(spec.key) if spec.key else ["project_id"]
-        merged[name] = _changed_by_key(current, df, key).select(*spec.columns)
-    check_keys(merged)
+        df = df.select(*spec.columns)
+        merged[name] = _changed_by_key(current, df, list(spec.key)) if spec.key else _changed_invoices(current, df)
+    # Staged keys were checked when they were loaded.
+    check_keys(staged)
     changed = {name: staged[name].count() for name in merged}
     # Each new version reads the published one and is written to a new folder, so this is safe.
     rows = write_tables(store, merged)

@@ -40,27 +40,27 @@ def test_rerun_after_stop_leaves_clean_tables(spark, scratch):
     assert store.read("stg_vendor_invoices").count() == 2
 
 
-def test_incremental_upsert_by_key_and_project_replacement(spark, scratch):
+def test_incremental_changes_touch_only_what_they_name(spark, scratch):
     store = StagingStore(spark, f"{scratch}/wh")
-    src = _sources(spark,
-                   purchase_orders=[{"po_number": "PO1", "po_amount": D("1.00")}, {"po_number": "PO2", "po_amount": D("2.00")}],
-                   vendor_invoices=[{"invoice_number": "N1", "project_id": "P1", "invoice_amount": D("1.00")},
-                                    {"invoice_number": "N2", "project_id": "P2", "invoice_amount": D("2.00")},
-                                    {"invoice_number": "N0", "project_id": None, "invoice_amount": D("3.00")}])
-    load_all(store, src)
+
+    def invoice(number, amount, project="P1", vendor=1):
+        return {"invoice_number": number, "project_id": project, "vendor_id": vendor, "invoice_amount": D(amount)}
+
+    load_all(store, _sources(
+        spark, purchase_orders=[{"po_number": "PO1", "po_amount": D("1.00")}, {"po_number": "PO2", "po_amount": D("2.00")}],
+        vendor_invoices=[invoice("N1", "1.00"), invoice("N1", "1.50"), invoice("N1", "9.00", vendor=2), invoice("N2", "2.00"), invoice(None, "3.00")]))
     changes = {
         "purchase_orders": frame(spark, "purchase_orders", [{"po_number": " PO2", "po_amount": D("5.00")},
                                                              {"po_number": "PO3", "po_amount": D("3.00")}]),
-        "vendor_invoices": frame(spark, "vendor_invoices", [
-            {"invoice_number": "N1", "project_id": "P1", "invoice_amount": D("1.00")},
-            {"invoice_number": "N1", "project_id": "P1", "invoice_amount": D("1.00")},
-            {"invoice_number": "N0", "project_id": None, "invoice_amount": D("3.00")}]),
+        "vendor_invoices": frame(spark, "vendor_invoices", [invoice("N1", "4.00"), invoice("N3", "6.00"),
+                                                             invoice(None, "3.00"), invoice(None, "7.00")]),
     }
-    incremental_load(store, changes)
-    pos = {r.po_number: r.po_amount for r in store.read("stg_purchase_orders").collect()}
-    assert pos == {"PO1": D("1.00"), "PO2": D("5.00"), "PO3": D("3.00")}
-    inv = sorted((r.invoice_number, r.project_id or "") for r in store.read("stg_vendor_invoices").collect())
-    assert inv == [("N0", ""), ("N1", "P1"), ("N1", "P1"), ("N2", "P2")]
+    for _ in range(2):  # the second time changes nothing
+        incremental_load(store, changes)
+        pos = {r.po_number: r.po_amount for r in store.read("stg_purchase_orders").collect()}
+        assert pos == {"PO1": D("1.00"), "PO2": D("5.00"), "PO3": D("3.00")}
+        inv = sorted((r.invoice_number or "", r.vendor_id, str(r.invoice_amount)) for r in store.read("stg_vendor_invoices").collect())
+        assert inv == [("", 1, "3.00"), ("", 1, "7.00"), ("N1", 1, "4.00"), ("N1", 2, "9.00"), ("N2", 1, "2.00"), ("N3", 1, "6.00")]
 
 
 def test_sql_views_read_like_the_operators(spark, scratch, data_root):
