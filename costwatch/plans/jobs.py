@@ -14,7 +14,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costwatch.operators import analytics, controls, model, quality, reports, summary
+from costwatch.operators import analytics, commitments, controls, model, quality, reports, summary
 from costwatch.schemas import Tables
 from costwatch.settings import Settings
 
@@ -309,3 +309,22 @@ accrual_aging = _op(analytics, "accrual_aging")
 vendor_concentration = _op(analytics, "vendor_concentration")
 
 contract_expiry = _op(analytics, "contract_expiry")
+
+
+def _read(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    return [spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet") for name in names]
+
+
+def open_payables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is still owed per vendor invoice after part payments."""
+    return commitments.open_payables(*_read(spark, tables_dir, "vendor_invoices", "part_payments"), settings_for(spark))
+
+
+def retention_outstanding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention still held back per contract, and when it falls due."""
+    return commitments.retention_outstanding(*_read(spark, tables_dir, "retention_terms", "purchase_orders", "vendor_invoices"))
+
+
+def scope_growth_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approved scope changes per project and month, with running totals."""
+    return commitments.scope_growth_by_month(*_read(spark, tables_dir, "budget_cost_codes", "vendor_contracts", "contract_amendments"))
