@@ -4,6 +4,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the package too.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
 
 @pytest.fixture(scope="session")
 def spark():

@@ -30,3 +30,16 @@ def test_open_accruals_without_month_or_project_are_reported(spark):
     t = tables(spark, accruals=[{"accrual_id": i, "project_id": p, "accrual_month": m, "reversal_month": r, "accrued_amount": D("2.00")} for i, p, m, r in rows])
     got = {(r.project_id, r.age_band, r.accrual_count) for r in analytics.accrual_aging(t, Settings(as_of=AS_OF)).collect()}
     assert got == {("P1", "unknown", 1), (None, "0-2 months", 1)}
+
+
+def test_risk_reports_agree_with_the_worked_example(spark):
+    from costwatch.operators import model
+    from tests.builders import golden
+
+    t, s = golden(spark), Settings(as_of=AS_OF)
+    risk = {r.project_id: r for r in model.portfolio_risk(t, s).collect()}
+    matrix = {r.project_id: r for r in reports.risk_matrix(t, s).collect()}
+    assert {p: r.combined_risk for p, r in matrix.items()} == {p: r.combined_risk for p, r in risk.items()}
+    # All projects of the example share one location, so ranks within it are ranks by variance.
+    ranks = {r.project_id: r.variance_pct for r in analytics.risk_rank_by_location(t, s).collect()}
+    assert ranks == {p: r.variance_pct for p, r in risk.items()}
