@@ -200,7 +200,7 @@ def budget_overrun(t: Tables, s: Settings) -> DataFrame:
 def over_contracting(t: Tables, s: Settings) -> DataFrame:
     """Lines whose contracts exceed the revised budget by more than 20%."""
     limit = F.col("revised_budget") * F.lit(Decimal(1) + s.over_contracting)
-    u = model.unified_cost(t, s).where(F.col("total_contract") > limit)
+    u = model.contracted_budget(t).where(F.col("total_contract") > limit)
     over = F.col("total_contract") - F.col("revised_budget")
     return u.select(
         *LINE, "cost_description",

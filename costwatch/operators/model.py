@@ -67,6 +67,13 @@ def contract_totals(t: Tables) -> DataFrame:
     )
 
 
+def contracted_budget(t: Tables) -> DataFrame:
+    """Every budget line with ``total_contract``, the revised value of its contracts (0 without any)."""
+    c = contract_totals(t).select(*LINE, "total_revised_contract")
+    return (t.budget_cost_codes.join(c, LINE, "left")
+            .withColumn("total_contract", to_money_sum(z("total_revised_contract"))))
+
+
 def po_invoiced(t: Tables, s: Settings) -> DataFrame:
     """Each PO with the amount invoiced against it (0 when nothing matched)."""
     by_po = (t.vendor_invoices.where(F.col("po_number").isNotNull())
@@ -127,22 +134,14 @@ def _fact_row(line: list, **values) -> list:
     return out
 
 
-def line_facts(t: Tables, s: Settings) -> DataFrame:
-    """Every money fact of every (project_id, cost_code), in one union and one aggregate.
+def _spend_rows(t: Tables, s: Settings) -> DataFrame:
+    """Fact rows of POs, invoices and accruals, several per line.
 
-    Contracts, POs, invoices and accruals each contribute rows of the same
-    shape; a single grouped sum turns them into one row per line (NULL
-    parts form groups of their own). Invoices are first reduced to one row
-    per (PO, invoice line) and matched to their PO, then each rollup row
-    yields one fact row for its own line and one for its PO's line, so the
-    invoice table is read once for everything the cost model needs.
+    Invoices are first reduced to one row per (PO, invoice line) and matched
+    to their PO, then each rollup row yields one fact row for its own line
+    and one for its PO's line, so the invoice table is read once.
     """
-    shared = t.derived.get(("line_facts", s.as_of))
-    if shared is not None:
-        return shared
     as_of = as_date(s.as_of)
-    c = t.vendor_contracts
-    contracts = c.select(*_fact_row([c.project_id, c.cost_code], contract=c.revised_contract_value))
     p = t.purchase_orders
     pos = p.select(*_fact_row([p.project_id, p.cost_code], po_count=F.lit(1), po=p.po_amount))
     po_line = p.select("po_number", F.col("project_id").alias("po_project_id"),
@@ -157,8 +156,25 @@ def line_facts(t: Tables, s: Settings) -> DataFrame:
     a = t.accruals
     accruals = a.select(*_fact_row([a.project_id, a.cost_code], accrued=a.accrued_amount,
                                    open_accrued=F.when(a.reversal_month > as_of, a.accrued_amount)))
-    facts = contracts.unionByName(pos).unionByName(invoices).unionByName(accruals)
-    return facts.groupBy(*LINE).agg(*[F.sum(n).alias(n) for n in FACTS])
+    return pos.unionByName(invoices).unionByName(accruals)
+
+
+def line_facts(t: Tables, s: Settings, contracts: bool = True) -> DataFrame:
+    """Every money fact of every (project_id, cost_code), in one union and one aggregate.
+
+    Contracts, POs, invoices and accruals each contribute rows of the same
+    shape; a single grouped sum turns them into one row per line (NULL
+    parts form groups of their own). Without ``contracts`` that table is not
+    read, and ``contract`` may be NULL.
+    """
+    shared = t.derived.get(("line_facts", s.as_of))
+    if shared is not None:
+        return shared
+    rows = _spend_rows(t, s)
+    if contracts:
+        c = t.vendor_contracts
+        rows = rows.unionByName(c.select(*_fact_row([c.project_id, c.cost_code], contract=c.revised_contract_value)))
+    return rows.groupBy(*LINE).agg(*[F.sum(n).alias(n) for n in FACTS])
 
 
 def with_shared_facts(t: Tables, s: Settings) -> Tables:
@@ -209,6 +225,12 @@ def unified_cost(t: Tables, s: Settings | None = None) -> DataFrame:
     )
 
 
+def _cash_sums() -> list[Column]:
+    """The columns CASH, summed over line facts."""
+    return [F.sum("paid").alias("spent"), F.sum("unpaid").alias("unpaid"), F.sum("overdue").alias("overdue"),
+            F.sum(_remaining()).alias("po_balance"), F.sum("open_accrued").alias("open_accruals")]
+
+
 def project_totals(t: Tables, s: Settings) -> DataFrame:
     """Rupee totals per project: forecast figures over its budget lines, cash over all its spend.
 
@@ -232,8 +254,7 @@ def project_totals(t: Tables, s: Settings) -> DataFrame:
         budgeted(z("invoiced")).alias("invoiced"),
         budgeted(z("accrued")).alias("accrued"),
         budgeted(forecast).alias("forecast"),
-        F.sum("paid").alias("spent"), F.sum("unpaid").alias("unpaid"), F.sum("overdue").alias("overdue"),
-        F.sum(_remaining()).alias("po_balance"), F.sum("open_accrued").alias("open_accruals"),
+        *_cash_sums(),
     )
 
 
@@ -286,9 +307,12 @@ def forecast_summary(t: Tables, s: Settings | None = None) -> DataFrame:
 
 
 def project_cash_totals(t: Tables, s: Settings | None = None) -> DataFrame:
-    """Rupee cash figures per project_master row, unrounded, 0 when nothing matches."""
+    """Rupee cash figures per project_master row, unrounded, 0 when nothing matches.
+
+    Cash needs neither budgets nor contracts, so neither is read.
+    """
     s = s or Settings()
-    p = project_totals(t, s).select("project_id", *CASH)
+    p = line_facts(t, s, contracts=False).groupBy("project_id").agg(*_cash_sums())
     master = t.project_master.select("project_id", "project_name", "location", "status")
     return _with_cash(master.join(p, "project_id", "left"))
 

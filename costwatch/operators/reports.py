@@ -65,20 +65,18 @@ def cost_by_category(t: Tables, s: Settings) -> DataFrame:
     )
 
 
-def _filtered_lines(t: Tables, s: Settings, project_ids: Sequence[str] | None,
-                    cost_codes: Sequence[str] | None) -> DataFrame:
-    u = model.unified_cost(t, s)
+def _filtered(lines: DataFrame, project_ids: Sequence[str] | None, cost_codes: Sequence[str] | None) -> DataFrame:
     if project_ids is not None:
-        u = u.where(F.col("project_id").isin(list(project_ids)))
+        lines = lines.where(F.col("project_id").isin(list(project_ids)))
     if cost_codes is not None:
-        u = u.where(F.col("cost_code").isin(list(cost_codes)))
-    return u
+        lines = lines.where(F.col("cost_code").isin(list(cost_codes)))
+    return lines
 
 
 def contract_vs_budget(t: Tables, s: Settings, project_ids: Sequence[str] | None = None,
                        cost_codes: Sequence[str] | None = None) -> DataFrame:
     """Contracts against revised budget per cost code, optionally filtered."""
-    g = _filtered_lines(t, s, project_ids, cost_codes).groupBy("cost_code").agg(
+    g = _filtered(model.contracted_budget(t), project_ids, cost_codes).groupBy("cost_code").agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("revised_budget").alias("B"), F.sum("total_contract").alias("C"))
     return g.select(
@@ -92,7 +90,7 @@ def contract_vs_budget(t: Tables, s: Settings, project_ids: Sequence[str] | None
 def cost_detail(t: Tables, s: Settings, project_ids: Sequence[str] | None = None,
                 cost_codes: Sequence[str] | None = None) -> DataFrame:
     """Budget, contract, invoiced, forecast, paid and unpaid per line, in crore."""
-    u = _filtered_lines(t, s, project_ids, cost_codes)
+    u = _filtered(model.unified_cost(t, s), project_ids, cost_codes)
     cols = [("revised_budget", "revised_budget_cr"), ("total_contract", "total_contract_cr"),
             ("total_invoiced", "total_invoiced_cr"), ("forecast_cost", "forecast_cost_cr"),
             ("total_paid", "total_paid_cr"), ("total_unpaid", "total_unpaid_cr")]

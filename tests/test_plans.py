@@ -33,6 +33,19 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     assert "accrual_reason" in plan
 
 
+CASH_TABLES = {"project_master", "purchase_orders", "vendor_invoices", "accruals"}
+
+
+@pytest.mark.parametrize("name, tables", [
+    ("over_contracting", {"budget_cost_codes", "vendor_contracts"}),
+    ("contract_vs_budget", {"budget_cost_codes", "vendor_contracts"}),
+    ("cashflow_projection", CASH_TABLES), ("cashflow_kpis", CASH_TABLES),
+    ("cash_risk_table", CASH_TABLES), ("high_cash_exposure", CASH_TABLES)])
+def test_reads_only_the_tables_that_the_result_needs(spark, data_root, name, tables):
+    read = getattr(jobs, name)(spark, f"{data_root}/sf0.001").inputFiles()
+    assert {f.rsplit("/", 1)[-1].removesuffix(".parquet") for f in read} == tables
+
+
 @pytest.mark.parametrize("name", ["unified_cost", "portfolio_risk", "risk_rank_by_location",
                                   "duplicate_invoice_groups", "po_cumulative_invoicing"])
 def test_results_do_not_depend_on_partition_count(spark, data_root, name):
