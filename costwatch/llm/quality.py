@@ -180,12 +180,16 @@ def train(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
             for part in slices(np.diff(offsets(batch["text"])), SLICE_BYTES):
                 x = measure(batch["text"][part])
                 rows = pa.ListArray.from_arrays(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32), x.ravel())
-                yield pa.RecordBatch.from_arrays([batch["id"][part], rows], ["id", "x"])
+                yield pa.RecordBatch.from_arrays([batch["id"][part], batch["y"][part], rows], ["id", "y", "x"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    measured = texts.mapInArrow(run, T.StructType([T.StructField("id", docs.schema[id_col].dataType), T.StructField("x", T.ArrayType(T.FloatType()))]))
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("y")).where("y IN (0, 1)")
-    rows = measured.join(known, "id").orderBy(F.xxhash64("id"), "id", "y", "x").limit(sample).select("x", "y").toArrow()
+    order = [F.xxhash64("id"), F.col("id"), F.col("y")]
+    # The sample is chosen by ids alone, so that no other text is read for it, and is small enough to broadcast.
+    chosen = known.join(texts.select("id"), "id", "left_semi").orderBy(*order).limit(sample)
+    fields = [T.StructField("id", docs.schema[id_col].dataType), T.StructField("y", T.IntegerType()), T.StructField("x", T.ArrayType(T.FloatType()))]
+    measured = texts.join(F.broadcast(chosen), "id").select("id", "y", "text").mapInArrow(run, T.StructType(fields))
+    rows = measured.orderBy(*order, "x").limit(sample).select("x", "y").toArrow()
     x = rows["x"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit(x, rows["y"].to_numpy().astype(np.float64))
 
