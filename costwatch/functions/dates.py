@@ -17,5 +17,11 @@ def days_between(later: Column, earlier: Column) -> Column:
     return F.datediff(later, earlier)
 
 
+def months_before(d: _dt.date, months: int) -> _dt.date:
+    """The first day of the month ``months`` before that of ``d``."""
+    n = d.year * 12 + d.month - 1 - months
+    return _dt.date(n // 12, n % 12 + 1, 1)
+
+
 def month_start(c: Column) -> Column:
     return F.trunc(c, "month")

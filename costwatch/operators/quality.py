@@ -75,13 +75,15 @@ def invalid_records(t: Tables) -> DataFrame:
 def duplicate_invoices(t: Tables) -> DataFrame:
     """(vendor_id, invoice_number) pairs held by two or more invoice rows.
 
-    Rows are first reduced to distinct rows with their multiplicity, so
+    Numbers are counted first, and only rows of repeated ones are compared whole.
+    Those are reduced to distinct rows with their multiplicity, so
     ``distinct_rows`` needs no distinct aggregate and exact repeats are
     combined map-side.
     """
     inv = t.vendor_invoices.where(F.col("vendor_id").isNotNull() & F.col("invoice_number").isNotNull())
     cols = inv.columns
-    distinct = inv.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = inv.groupBy("vendor_id", "invoice_number").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
+    distinct = inv.join(repeated, ["vendor_id", "invoice_number"], "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     g = distinct.groupBy("vendor_id", "invoice_number").agg(
         F.sum("copies").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),

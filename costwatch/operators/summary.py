@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,3 +89,20 @@ def rule_violation_detail(t: Tables, s: Settings, rules: tuple[Rule, ...] = CORE
             exposure.cast(T.DecimalType(38, 4)).alias("exposure_cr"),
         ))
     return reduce(DataFrame.unionByName, parts)
+
+
+def exception_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Compare two results of ``rule_violation_detail``: violations that are new, resolved or ongoing.
+
+    One row per rule, record, project and cost code of either, NULL being a value
+    like any other, with the exposure in each.
+    """
+    both = before.withColumn("is_now", F.lit(False)).unionByName(now.withColumn("is_now", F.lit(True)))
+    seen_now, seen_before = F.bool_or("is_now"), ~F.bool_and("is_now")
+
+    def exposure(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("exposure_cr"))), F.lit(0)).cast(T.DecimalType(38, 4))
+
+    return both.groupBy("rule", "record_id", "project_id", "cost_code").agg(
+        F.when(seen_now & seen_before, "ongoing").when(seen_now, "new").otherwise("resolved").alias("change"),
+        exposure(~F.col("is_now")).alias("exposure_before_cr"), exposure(F.col("is_now")).alias("exposure_now_cr"))

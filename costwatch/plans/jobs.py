@@ -14,7 +14,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costwatch.operators import analytics, commitments, controls, model, quality, reports, summary
+from costwatch.functions.dates import months_before
+from costwatch.operators import (analytics, commitments, controls, late_payments, model, month_end, quality, reports, summary,
+                                 vendors)
 from costwatch.schemas import Tables
 from costwatch.settings import Settings
 
@@ -229,6 +231,19 @@ def _store(spark: SparkSession, name: str):
     return StagingStore(spark, spark.conf.get("costwatch.warehouse", None) or new_run_dir(spark, name))
 
 
+def _sources(spark: SparkSession, tables_dir: str):
+    """The raw datasets: CSV files when ``costwatch.source`` is ``csv``, else Parquet."""
+    from costwatch.sources.staging import csv_sources, parquet_sources
+
+    read = csv_sources if spark.conf.get("costwatch.source", "parquet") == "csv" else parquet_sources
+    return read(spark, tables_dir)
+
+
+def _date_formats(spark: SparkSession) -> list[str]:
+    """Formats of dates in text, from ``costwatch.date_formats`` (parted by ``|``)."""
+    return spark.conf.get("costwatch.date_formats", "yyyy-MM-dd").split("|")
+
+
 def normalise_identifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices with identifiers trimmed of white space and other columns untouched."""
     from costwatch.functions.text import normalise_identifiers as trim_ids
@@ -250,9 +265,16 @@ def overwrite_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check, clean and fully reload the six datasets into a fresh staging folder."""
-    from costwatch.sources.staging import load_all as load, parquet_sources
+    from costwatch.sources.staging import load_all as load
+
+    return load(_store(spark, "load_all"), _sources(spark, tables_dir), _date_formats(spark))
+
+
+def load_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values per dataset and column that a load of this folder would turn into NULL."""
+    from costwatch.sources.staging import load_loss_report as report
 
-    return load(_store(spark, "load_all"), parquet_sources(spark, tables_dir))
+    return report(_sources(spark, tables_dir), _date_formats(spark))
 
 
 def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,9 +301,8 @@ def write_exceptions_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the six datasets, run the nine rules, store the summary, return run totals."""
     from costwatch.plans.run import run_all as run
-    from costwatch.sources.staging import parquet_sources
 
-    return run(_store(spark, "run_all"), parquet_sources(spark, tables_dir), settings_for(spark))
+    return run(_store(spark, "run_all"), _sources(spark, tables_dir), settings_for(spark), _date_formats(spark))
 
 
 def sql_views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,6 +346,22 @@ def retention_outstanding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return commitments.retention_outstanding(*_read(spark, tables_dir, "retention_terms", "purchase_orders", "vendor_invoices"))
 
 
+def month_end_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t, s = inputs(spark, tables_dir)
+    return month_end.month_end_position(t, s)
+
+
+def duplicate_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vendors.duplicate_vendors(*_read(spark, tables_dir, "vendor_master", "vendor_invoices"))
+
+
+def late_payment_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late-payment probabilities, learnt up to a year before the reporting date and tested on the half-year after that."""
+    end = settings_for(spark).as_of + _dt.timedelta(days=1)
+    return late_payments.late_payment_prediction(
+        *_read(spark, tables_dir, "vendor_invoices"), months_before(end, 12), months_before(end, 6))
+
+
 def scope_growth_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved scope changes per project and month, with running totals."""
     return commitments.scope_growth_by_month(*_read(spark, tables_dir, "budget_cost_codes", "vendor_contracts", "contract_amendments"))

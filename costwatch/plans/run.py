@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from costwatch.functions.dates import as_date
 from costwatch.operators import model, summary
 from costwatch.schemas import SPECS, Tables
 from costwatch.settings import Settings
-from costwatch.sources.staging import StagingStore, load_all
+from costwatch.sources.ingest import DEFAULT_DATE_FORMATS, DEFAULT_NULL_TOKENS
+from costwatch.sources.staging import StagingStore, csv_sources, load_all
 
 SUMMARY_TABLE = "exceptions_summary"
 
@@ -35,13 +36,14 @@ def write_exceptions_summary(store: StagingStore, t: Tables, s: Settings) -> Dat
     return store.read(SUMMARY_TABLE)
 
 
-def run_all(store: StagingStore, sources: Mapping[str, DataFrame], s: Settings) -> DataFrame:
+def run_all(store: StagingStore, sources: Mapping[str, DataFrame], s: Settings,
+            formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
     """Load, validate, store the summary and return the run totals.
 
     The six datasets are checked before any write; the rules then run on
     the staged tables as written, and a failing rule does not stop the run.
     """
-    load_all(store, sources)
+    load_all(store, sources, formats)
     staged = store.tables()
     stored = write_exceptions_summary(store, staged, s)
     totals = summary.run_totals(stored)
@@ -49,6 +51,18 @@ def run_all(store: StagingStore, sources: Mapping[str, DataFrame], s: Settings)
                          "total_exposure_cr", as_date(s.as_of).alias("run_date"))
 
 
+def run_from_csv(store: StagingStore, directory: str, s: Settings, formats: Sequence[str] = DEFAULT_DATE_FORMATS,
+                 null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS, multiline: bool = True) -> DataFrame:
+    """Load the six CSV files of a folder, evaluate the nine rules and store their summary.
+
+    Fields that hold exactly one of ``null_tokens`` are missing values, whatever
+    their column. Returns the stored summary, one row per rule. A second run
+    replaces the tables of the first.
+    """
+    load_all(store, csv_sources(store.spark, directory, null_tokens, multiline), formats)
+    return write_exceptions_summary(store, store.tables(), s)
+
+
 def register_views(store: StagingStore, s: Settings) -> DataFrame:
     """Register ``stg_*`` tables and ``vw_*`` views as temp views; list them.
 

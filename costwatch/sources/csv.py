@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from costwatch.sources.ingest import without_null_tokens
+
 # RFC 4180 style: fields holding commas, quotes or line breaks are quoted and
 # inner quotes doubled; white space inside fields is data and is kept.
 CSV_OPTIONS = {
@@ -18,13 +22,14 @@ CSV_OPTIONS = {
 }
 
 
-def read_raw(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, multiline: bool = True, null_tokens: Sequence[str] = ()) -> DataFrame:
     """Read a headed CSV file (or folder of such files) with every column as text.
 
     Columns take their names from the header, so a file with reordered
-    columns still binds by name. Empty fields, quoted or not, are NULL. ``multiline``
-    allows quoted line breaks; it parses each file in one task, so split
-    very large sources into many files.
+    columns still binds by name. Empty fields, quoted or not, are NULL, and so are
+    fields that hold exactly one of ``null_tokens``. ``multiline`` allows quoted line
+    breaks; it parses each file in one task, so split very large sources into many
+    files, or turn it off where no field holds a line break.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
     try:
@@ -34,11 +39,4 @@ def read_raw(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
             raise FileNotFoundError(f"dataset file not found: {path}") from e
         raise
-    return df
-
-
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV text in one file under ``path`` (round-trips with read_raw)."""
-    text = df.select(*[df[c].cast("string").alias(c) for c in df.columns])
-    (text.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS)
-     .option("quoteAll", "false").csv(path))
+    return without_null_tokens(df, null_tokens)

@@ -17,7 +17,7 @@ from costwatch.functions.text import is_identifier, strip_space, trim_identifier
 from costwatch.schemas import DatasetSpec
 
 DEFAULT_DATE_FORMATS = ("yyyy-MM-dd",)
-# Text a source may use for "no value"; read as NULL in every column.
+# Text a source may use for "no value".
 DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "NaN", "NULL", "null")
 
 
@@ -85,6 +85,25 @@ def _null_tokens(c: Column, tokens: Sequence[str]) -> Column:
     return F.when(c.isin(list(tokens)), F.lit(None)).otherwise(c) if tokens else c
 
 
+def without_null_tokens(df: DataFrame, tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
+    """NULL for every text value, identifiers and free text included, that is exactly one of ``tokens``."""
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: _null_tokens(F.col(f"`{c}`"), tokens) for c in text}) if tokens else df
+
+
+def _typed(c: Column, given: T.DataType, target: T.DataType, formats: Sequence[str]) -> Column:
+    """``c`` as a date, number or other non-text type; NULL where that cannot be."""
+    if not isinstance(given, T.StringType):
+        return c.try_cast(target)
+    if isinstance(target, T.DateType):
+        return coerce_date(c, formats)
+    if isinstance(target, T.DecimalType):
+        return coerce_decimal(c, target)
+    if isinstance(target, T.IntegerType):
+        return coerce_int(c)
+    return c.try_cast(target)
+
+
 def conform(df: DataFrame, spec: DatasetSpec, formats: Sequence[str] = DEFAULT_DATE_FORMATS,
             null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
     """Bind ``df`` by column name to the staging schema in one projection.
@@ -104,15 +123,7 @@ def conform(df: DataFrame, spec: DatasetSpec, formats: Sequence[str] = DEFAULT_D
         c = F.col(name)
         text = isinstance(types[name], T.StringType)
         if text and not isinstance(target, T.StringType):
-            c = _null_tokens(c, null_tokens)
-            if isinstance(target, T.DateType):
-                c = coerce_date(c, formats)
-            elif isinstance(target, T.DecimalType):
-                c = coerce_decimal(c, target)
-            elif isinstance(target, T.IntegerType):
-                c = coerce_int(c)
-            else:
-                c = c.try_cast(target)
+            c = _typed(_null_tokens(c, null_tokens), types[name], target, formats)
         elif not text:
             c = c.try_cast(target)
         elif is_identifier(name):
@@ -121,6 +132,28 @@ def conform(df: DataFrame, spec: DatasetSpec, formats: Sequence[str] = DEFAULT_D
     return df.select(*cols)
 
 
+def load_losses(df: DataFrame, spec: DatasetSpec, formats: Sequence[str] = DEFAULT_DATE_FORMATS,
+                null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS) -> DataFrame:
+    """What ``conform`` with the same arguments cannot read: one row per date, amount and integer column.
+
+    ``value_count`` counts the values present, ``lost_count`` those of them that
+    become NULL, and ``lost_example`` is one of these as written. Missing values
+    are no losses; an absent column has no values. The table is read once.
+    """
+    given = {f.name: f.dataType for f in df.schema.fields}
+    found = []
+    for field in spec.schema.fields:
+        if isinstance(field.dataType, T.StringType):
+            continue
+        kind = given.get(field.name, T.StringType())
+        c = F.col(field.name) if field.name in given else F.lit(None).cast("string")
+        c = _null_tokens(c, null_tokens) if isinstance(kind, T.StringType) else c
+        lost = F.when(_typed(c, kind, field.dataType, formats).isNull(), c.cast("string"))
+        found.append(F.struct(F.lit(field.name).alias("column_name"), F.count(c).alias("value_count"),
+                              F.count(lost).alias("lost_count"), F.min(lost).alias("lost_example")))
+    return df.agg(F.array(*found).alias("found")).select(F.lit(spec.name).alias("dataset"), F.inline("found"))
+
+
 def key_violations(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     """NULL or repeated primary keys of one staged dataset.
 

@@ -12,13 +12,15 @@ version; unpublished versions can be vacuumed by the operator.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from costwatch.schemas import SPECS, Tables
-from costwatch.sources.ingest import KeyViolationError, conform, key_violations
+from costwatch.sources.ingest import (DEFAULT_DATE_FORMATS, DEFAULT_NULL_TOKENS, KeyViolationError, conform,
+                                      key_violations, load_losses)
 
 COMMITS = "_commits"
 
@@ -80,15 +82,13 @@ class StagingStore:
                                   normalise=False)
 
 
-def conform_all(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def conform_all(sources: Mapping[str, DataFrame], formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> dict[str, DataFrame]:
     """Check required columns of all six datasets, then conform each (no job runs)."""
-    return {name: conform(sources[name], spec) for name, spec in SPECS.items()}
+    return {name: conform(sources[name], spec, formats) for name, spec in SPECS.items()}
 
 
 def check_keys(staged: Mapping[str, DataFrame], sample: int = 20) -> None:
     """Fail with the first few findings when any staged dataset has NULL or repeated keys."""
-    from functools import reduce
-
     parts = [key_violations(df, SPECS[name]) for name, df in staged.items() if SPECS[name].key]
     if not parts:
         return
@@ -112,38 +112,43 @@ def write_tables(store: StagingStore, frames: Mapping[str, DataFrame]) -> dict[s
         return {name: f.result() for name, f in futures.items()}
 
 
-def load_all(store: StagingStore, sources: Mapping[str, DataFrame]) -> DataFrame:
+def load_all(store: StagingStore, sources: Mapping[str, DataFrame], formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
     """Check, clean and fully reload the six datasets into ``stg_<dataset>`` tables.
 
     Every dataset is checked (required columns, then keys) before any
     table is written. Returns one row per dataset: dataset, target and the
-    rows written.
+    rows written. Dates in text are read by the first of ``formats`` that fits;
+    ``load_loss_report`` counts the values that none fits.
     """
-    staged = conform_all(sources)
+    staged = conform_all(sources, formats)
     check_keys(staged)
     rows = write_tables(store, staged)
     report = [(name, spec.target, rows[name]) for name, spec in SPECS.items()]
     return store.spark.createDataFrame(report, "dataset string, target string, row_count bigint")
 
 
+def load_loss_report(sources: Mapping[str, DataFrame], formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> DataFrame:
+    """Per dataset and typed column, the values that ``load_all`` would turn into NULL."""
+    return reduce(DataFrame.unionByName, [load_losses(sources[name], spec, formats) for name, spec in SPECS.items()])
+
+
 def parquet_sources(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
     """The six raw datasets as ``<directory>/<dataset>.parquet``."""
     base = directory.rstrip("/")
     return {name: spark.read.parquet(f"{base}/{name}.parquet") for name in SPECS}
 
 
-def csv_sources(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
-    """The six raw datasets as headed CSV files ``<directory>/<dataset>.csv``."""
+def csv_sources(spark: SparkSession, directory: str, null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS,
+                multiline: bool = True) -> dict[str, DataFrame]:
+    """The six raw datasets as headed CSV files ``<directory>/<dataset>.csv``, see ``read_raw``."""
     from costwatch.sources.csv import read_raw
 
     base = directory.rstrip("/")
-    return {name: read_raw(spark, f"{base}/{name}.csv") for name in SPECS}
+    return {name: read_raw(spark, f"{base}/{name}.csv", multiline, null_tokens) for name in SPECS}
 
 
 def _changed_by_key(current: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``current`` whose key the changes do not carry, plus the changes. Keys compare null-safely."""
-    from functools import reduce
-
     keys = changes.select(*[F.col(k).alias(f"__c_{k}") for k in key]).distinct()
     cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(keys[f"__c_{k}"]) for k in key])
     return current.join(keys, cond, "left_anti").unionByName(changes)

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from costwatch.schemas import SPECS, Tables
+from costwatch.sources.csv import CSV_OPTIONS
 
 CRORE = Decimal("10000000")
 
@@ -63,3 +64,9 @@ def golden(spark) -> Tables:
         accruals=[{"accrual_id": x[0], "project_id": x[1], "cost_code": x[2], "accrued_amount": cr(x[3]),
                    "reversal_month": d(x[4])} for x in a],
     )
+
+
+def write_csv(df, path: str) -> None:
+    """``df`` as headed CSV text in one file under ``path``."""
+    text = df.select(*[df[c].cast("string").alias(c) for c in df.columns])
+    text.coalesce(1).write.options(**CSV_OPTIONS).csv(path)

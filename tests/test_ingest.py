@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from costwatch.functions.text import normalise_identifiers
 from costwatch.schemas import SPECS
-from costwatch.sources.csv import read_raw, write_csv
+from costwatch.sources.csv import read_raw
 from costwatch.sources.ingest import (KeyViolationError, MissingColumnsError, coerce_date, coerce_decimal,
                                       coerce_int, conform, key_violations, require_columns)
 from costwatch.sources.staging import StagingStore, load_all
-from tests.builders import frame
+from tests.builders import frame, write_csv
 
 
 def text_frame(spark, cols, rows):
@@ -119,3 +119,20 @@ def test_rows_of_commas_only_fail_on_null_keys(spark, scratch):
     src = _sources(spark, project_master=[{}, {}])
     with pytest.raises(KeyViolationError, match="project_master null_key"):
         load_all(store, src)
+
+
+def test_load_in_another_date_format_and_its_losses(spark, scratch):
+    from costwatch.sources.ingest import DEFAULT_NULL_TOKENS, load_losses
+
+    spec = SPECS["vendor_invoices"]
+    # Made-up invoices with missing values written as text.
+    rows = [("NA", "NA", "P1", "C1", "7", "1,000.00", "31/01/2024", "Unpaid", "NULL", "01/03/2024"),
+            ("N2", " NA", "P1", "C1", "x", "5", "2024-01-31", "null", None, "30/02/2024")]
+    text_frame(spark, spec.columns, rows).coalesce(1).write.option("header", True).csv(f"{scratch}/i.csv")
+    raw = read_raw(spark, f"{scratch}/i.csv", null_tokens=DEFAULT_NULL_TOKENS)
+    a, b = conform(raw, spec, ["dd/MM/yyyy"]).orderBy("vendor_id", ascending=False).collect()
+    assert (a.invoice_number, a.po_number, a.due_date, a.payment_date) == (None, None, dt.date(2024, 3, 1), None)
+    assert b.payment_status is None and b.invoice_number == "N2"
+    lost = {r.column_name: (r.value_count, r.lost_count, r.lost_example) for r in load_losses(raw, spec, ["dd/MM/yyyy"]).collect()}
+    assert lost == {"vendor_id": (2, 1, "x"), "invoice_amount": (2, 1, "1,000.00"), "invoice_date": (2, 1, "2024-01-31"),
+                    "payment_date": (0, 0, None), "due_date": (2, 1, "30/02/2024")}

@@ -67,3 +67,10 @@ def test_invoice_groups_follow_chains(spark):
                  for r in duplicate_invoice_groups(t).collect())
     want = _groups_brute([(r[0], r[1], r[2], d(r[3])) for r in rows])
     assert got == want
+
+
+def test_a_long_chain_of_invoices_is_one_group(spark):
+    # Made-up invoices: each shares its number with the one before or its amount and date with the next.
+    t = tables(spark, vendor_invoices=[{"invoice_number": f"N{k // 2}", "vendor_id": 1, "invoice_amount": D((k + 1) // 2 + 1),
+                                        "invoice_date": d("2024-01-01")} for k in range(1000)])
+    assert [(r.group_size, len(r.invoice_numbers)) for r in duplicate_invoice_groups(t).collect()] == [(1000, 500)]

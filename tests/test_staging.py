@@ -91,7 +91,7 @@ def test_full_run_from_csv_files(spark, scratch):
 
     from costwatch import Settings
     from costwatch.plans.run import run_all
-    from costwatch.sources.csv import write_csv
+    from tests.builders import write_csv
     from costwatch.sources.staging import csv_sources
     from tests.builders import golden
 
