@@ -43,14 +43,27 @@ class Rule:
 
 
 def _budget_with_contracts(t: Tables) -> DataFrame:
-    """Budget lines that have contracts, with C = their summed revised value."""
+    """Budget lines with C = their contracts' summed revised value, NULL without contracts."""
     c = model.contract_totals(t).select(*LINE, F.col("total_revised_contract").alias("C"))
-    return t.budget_cost_codes.join(c, LINE, "inner")
+    return t.budget_cost_codes.join(c, LINE, "left")
+
+
+def _above_budget(s: Settings) -> Column:
+    return F.col("C") > F.col("revised_budget")
+
+
+def _near_exhaustion(s: Settings) -> Column:
+    return (ratio_cmp("C", "revised_budget", ">=", s.utilisation_warning)
+            & ratio_cmp("C", "revised_budget", "<=", Decimal("1.00")))
+
+
+def _varied(s: Settings) -> Column:
+    return ratio_cmp(F.abs(F.col("approved_variations")), "original_budget", ">", s.variation_spike)
 
 
 def budget_contract_exceeds_budget(t: Tables, s: Settings) -> DataFrame:
     """Lines whose summed revised contract value is above the revised budget."""
-    b = _budget_with_contracts(t).where(F.col("C") > F.col("revised_budget"))
+    b = _budget_with_contracts(t).where(_above_budget(s))
     return b.select(
         *LINE, "cost_description",
         cr("revised_budget").cast(D38_2).alias("revised_budget_cr"),
@@ -61,9 +74,7 @@ def budget_contract_exceeds_budget(t: Tables, s: Settings) -> DataFrame:
 
 def budget_near_exhaustion(t: Tables, s: Settings) -> DataFrame:
     """Lines whose contracts use between 95% and 100% of the budget, both ends in."""
-    b = _budget_with_contracts(t).where(
-        ratio_cmp("C", "revised_budget", ">=", s.utilisation_warning)
-        & ratio_cmp("C", "revised_budget", "<=", Decimal("1.00")))
+    b = _budget_with_contracts(t).where(_near_exhaustion(s))
     return b.select(
         *LINE, "cost_description",
         cr("revised_budget").cast(D38_2).alias("revised_budget_cr"),
@@ -75,7 +86,7 @@ def budget_near_exhaustion(t: Tables, s: Settings) -> DataFrame:
 def budget_high_variation_pct(t: Tables, s: Settings) -> DataFrame:
     """Lines whose approved variations exceed 20% of the original budget in size."""
     change = F.abs(F.col("approved_variations"))
-    b = t.budget_cost_codes.where(ratio_cmp(change, "original_budget", ">", s.variation_spike))
+    b = t.budget_cost_codes.where(_varied(s))
     return b.select(
         *LINE, "cost_description",
         cr("original_budget").cast(D38_2).alias("original_budget_cr"),
@@ -98,25 +109,33 @@ def contract_amendment_spike(t: Tables, s: Settings) -> DataFrame:
     )
 
 
+def _orders_with_invoices(t: Tables) -> DataFrame:
+    """POs with I = their invoices' sum and n = how many there are, NULL without invoices."""
+    billed = (t.vendor_invoices.where(F.col("po_number").isNotNull())
+              .groupBy("po_number").agg(F.sum("invoice_amount").alias("I"), F.count(F.lit(1)).alias("n")))
+    return t.purchase_orders.join(billed, "po_number", "left")
+
+
+def _open_unbilled(s: Settings) -> Column:
+    return (F.col("po_status") == "Open") & F.col("n").isNull()
+
+
+def _over_invoiced(s: Settings) -> Column:
+    return F.col("I") > F.col("po_amount")
+
+
 def po_open_no_invoice(t: Tables, s: Settings) -> DataFrame:
     """POs with status exactly 'Open' that no invoice refers to."""
-    billed = t.vendor_invoices.select("po_number").where(F.col("po_number").isNotNull()).distinct()
-    p = t.purchase_orders.where(F.col("po_status") == "Open").join(billed, "po_number", "left_anti")
+    p = _orders_with_invoices(t).where(_open_unbilled(s))
     return p.select(
         "po_number", "contract_id", *LINE, "po_status", "po_date", "expected_delivery_date",
         cr("po_amount").cast(D38_2).alias("po_amount_cr"),
     )
 
 
-def _invoiced_by_po(t: Tables, s: Settings) -> DataFrame:
-    return (t.vendor_invoices.where(F.col("po_number").isNotNull())
-            .groupBy("po_number").agg(F.sum("invoice_amount").alias("I")))
-
-
 def po_over_invoiced(t: Tables, s: Settings) -> DataFrame:
     """POs whose invoices (any status, repeats counted) sum above the PO amount."""
-    p = t.purchase_orders.join(_invoiced_by_po(t, s), "po_number", "inner").where(
-        F.col("I") > F.col("po_amount"))
+    p = _orders_with_invoices(t).where(_over_invoiced(s))
     return p.select(
         "po_number", *LINE,
         cr("po_amount").cast(D38_2).alias("po_amount_cr"),
@@ -125,10 +144,21 @@ def po_over_invoiced(t: Tables, s: Settings) -> DataFrame:
     )
 
 
+def _invoices_with_po_date(t: Tables) -> DataFrame:
+    return t.vendor_invoices.join(t.purchase_orders.select("po_number", "po_date"), "po_number", "left")
+
+
+def _overdue(s: Settings) -> Column:
+    return (F.col("payment_status") == UNPAID) & (F.col("due_date") < as_date(s.cutoff))
+
+
+def _before_po(s: Settings) -> Column:
+    return F.col("invoice_date") < F.col("po_date")
+
+
 def invoice_overdue_unpaid(t: Tables, s: Settings) -> DataFrame:
     """Exactly-'Unpaid' invoice rows due before the cut-off, with days overdue."""
-    i = t.vendor_invoices.where((F.col("payment_status") == UNPAID)
-                                & (F.col("due_date") < as_date(s.cutoff)))
+    i = t.vendor_invoices.where(_overdue(s))
     days = days_between(as_date(s.as_of), F.col("due_date"))
     return i.select(
         "invoice_number", *LINE, "vendor_id",
@@ -141,9 +171,7 @@ def invoice_overdue_unpaid(t: Tables, s: Settings) -> DataFrame:
 
 def invoice_before_po_date(t: Tables, s: Settings) -> DataFrame:
     """Invoice rows dated before the PO they bill."""
-    po = t.purchase_orders.select("po_number", "po_date")
-    i = (t.vendor_invoices.join(po, "po_number", "inner")
-         .where(F.col("invoice_date") < F.col("po_date")))
+    i = _invoices_with_po_date(t).where(_before_po(s))
     return i.select(
         "invoice_number", *LINE, "vendor_id",
         cr4("invoice_amount").cast(D38_4).alias("invoice_amount_cr"),
@@ -256,6 +284,21 @@ EXTENDED_RULES: tuple[Rule, ...] = (
          lambda: F.col("accrual_id")),
 )
 
+# Core rules that read the same joined rows, so that a summary reads those once:
+# per group the rows, and per rule which of them violate it and the exposure of each.
+SHARED_ROWS: tuple[tuple[Callable[[Tables], DataFrame], dict[str, tuple[Callable[[Settings], Column], Callable[[], Column]]]], ...] = (
+    (_budget_with_contracts, {
+        "budget_contract_exceeds_budget": (_above_budget, lambda: cr(F.col("C") - F.col("revised_budget"))),
+        "budget_near_exhaustion": (_near_exhaustion, lambda: cr("C")),
+        "budget_high_variation_pct": (_varied, lambda: cr("approved_variations"))}),
+    (_orders_with_invoices, {
+        "po_open_no_invoice": (_open_unbilled, lambda: cr("po_amount")),
+        "po_over_invoiced": (_over_invoiced, lambda: cr(F.col("I") - F.col("po_amount")))}),
+    (_invoices_with_po_date, {
+        "invoice_overdue_unpaid": (_overdue, lambda: cr4("invoice_amount")),
+        "invoice_before_po_date": (_before_po, lambda: cr4("invoice_amount"))}),
+)
+
 RULES = {r.name: r for r in CORE_RULES + EXTENDED_RULES}
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costwatch.functions.dates import as_date
-from costwatch.operators.controls import CORE_RULES, EXTENDED_RULES, Rule
+from costwatch.operators.controls import CORE_RULES, EXTENDED_RULES, RULES, SHARED_ROWS, Rule
 from costwatch.schemas import Tables
 from costwatch.settings import Settings
 
@@ -29,10 +29,14 @@ def rule_summary(rows: DataFrame, rule: str, category: str, exposure: str | None
     to even to 2 places; it is 0 with no rows or no exposure column.
     """
     total = F.sum(F.col(exposure)) if exposure else F.lit(None).cast(SUMMARY_EXPOSURE)
-    agg = rows.agg(F.count(F.lit(1)).alias("n"), total.alias("e"))
-    return agg.select(
-        F.lit(rule).alias("rule"),
-        F.lit(category).alias("category"),
+    return _summary_rows(rows.agg(F.lit(rule).alias("rule"), F.lit(category).alias("category"),
+                                  F.count(F.lit(1)).alias("n"), total.alias("e")), s)
+
+
+def _summary_rows(totals: DataFrame, s: Settings) -> DataFrame:
+    """Summary rows from ``rule``, ``category``, the count ``n`` and the exposure ``e``."""
+    return totals.select(
+        "rule", "category",
         F.col("n").cast("int").alias("violation_count"),
         F.bround(F.coalesce(F.col("e"), F.lit(0)), 2).cast(SUMMARY_EXPOSURE).alias("exposure_cr_inr"),
         F.when(F.col("n") > 0, "FAIL").otherwise("PASS").alias("status"),
@@ -51,8 +55,20 @@ def summarise_rules(rules: tuple[Rule, ...], t: Tables, s: Settings) -> DataFram
 
 
 def exceptions_summary(t: Tables, s: Settings) -> DataFrame:
-    """The nine core rules, one row each."""
-    return summarise_rules(CORE_RULES, t, s)
+    """The nine core rules, one row each, in order of their ids.
+
+    Rules that look at the same joined rows are counted in one pass over them.
+    """
+    parts = []
+    for rows, checks in SHARED_ROWS:
+        found = [F.struct(F.lit(name).alias("rule"), F.lit(RULES[name].category).alias("category"),
+                          F.count_if(hit(s)).alias("n"), F.sum(F.when(hit(s), exposure())).cast(T.DecimalType(38, 4)).alias("e"))
+                 for name, (hit, exposure) in checks.items()]
+        parts.append(_summary_rows(rows(t).agg(F.array(*found).alias("found")).select(F.inline("found")), s))
+    shared = {name for _, checks in SHARED_ROWS for name in checks}
+    parts += [rule_summary(r.rows(t, s), r.name, r.category, r.exposure, s) for r in CORE_RULES if r.name not in shared]
+    place = F.array_position(F.array(*[F.lit(r.name) for r in CORE_RULES]), F.col("rule")).cast("int")
+    return reduce(DataFrame.unionByName, parts).select(place.alias("id"), "*").orderBy("id")
 
 
 def extended_exceptions_summary(t: Tables, s: Settings) -> DataFrame:
