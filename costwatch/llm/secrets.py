@@ -1,9 +1,11 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
-A pattern finds candidates: long runs of letters and digits. The forest, trained
-from labelled findings, tells secrets from digests, numbers, names and paths by
-the candidate's length, its changes between kinds of characters, how much of it
-dictionary words cover, whether it is part of a path, and the words around it.
+A pattern finds candidates: whatever follows a telling word such as "password",
+passwords in URLs, keys with a known prefix, and long runs of letters and digits.
+The forest, trained from labelled findings, tells secrets from digests, numbers,
+names, paths and plain words by the candidate's length, its changes between kinds
+of characters, how much of it reads like words, whether it is part of a path, and
+the words around it.
 """
 
 from __future__ import annotations
@@ -15,8 +17,30 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At least 16 letters, digits or joining signs, a digit among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+# Beginnings of names that secrets are given to ("author" and "authority" are none).
+NAMES = r"(?=[ABCKLPSTabcklpst])(?i:key|token|secret|passw|passphrase|passcode|pwd|auth(?!ors?\b|ority)|bearer|credential|login)"
+
+# Such a name with what joins it to its value: a sign as in code and tables, or only a space as in "the password is".
+LEAD = (NAMES + r"(?:\w{0,20}[\"'`\])]{0,2}\s{0,3}[:=>|]{1,3}\*{0,2}\s{0,3}|\w{0,4}\s{1,3}(?i:(?:is|was):?\s{1,3})?)"
+        r"(?i:(?:basic|bearer|token)\s)?[\"'`]?")
+
+# Characters that no text may hold; they mark where a value begins and where candidates begin and end.
+VALUE_MARK, EDGE = "\ufdd0", "\ufdd1"
+
+# A value of any length and signs: up to the closing quote, else up to a space, the next parameter or a closing tag.
+# A URL or another name with a value is looked into instead.
+VALUE = (r"(?![A-Za-z][A-Za-z0-9+.-]{1,15}://|[\w.-]{0,20}" + NAMES + r"\w{0,20}\s{0,3}[:=])"
+         rf"(?:(?<=\"{VALUE_MARK})[^\r\n]+?(?<!\\)(?=\")|(?<='{VALUE_MARK})[^\r\n]+?(?<!\\)(?=')|(?<=`{VALUE_MARK})[^\r\n]+?(?=`)"
+         r"|[^\s\"'`:=>|]\S*?(?=[,;.)\]}>\"'`]{0,8}(?:\s|\z|[&;,][\w.-]+=|</)))")
+
+PREFIXES = r"(?:AKIA|ASIA|AIza|ya29\.|eyJ|gh[opsru]_|github_pat_|glpat-|xox[a-z]-|sk-|[prs]k_(?:live|test)_|npm_|hf_|SG\.)"
+
+CANDIDATE = "|".join([
+    rf"(?<=[:{VALUE_MARK}])(?<=://[^\s/@:]{{0,64}}:{VALUE_MARK}?)[^\s/]+(?=@)",
+    rf"(?<={VALUE_MARK})" + VALUE,
+    r"(?<![A-Za-z0-9])" + PREFIXES + r"[\w.+/=-]*[\w=]",
+    rf"(?<![A-Za-z0-9+/_-])(?=[+/_-]{{0,8}}[A-Za-z0-9])[A-Za-z0-9+/_-]{{16,}}(?:={{1,2}}(?![\w{VALUE_MARK}]))?",
+])
 
 # Characters of text on either side that are looked at.
 AROUND = 40
@@ -31,17 +55,28 @@ DICTIONARY = (
 )
 
 # Words before a secret, and words before what only looks like one.
-TELLING = r"(?i)(key|token|secret|passw\w*|pwd|auth\w*|bearer|credentials?|login)\W{0,6}$"
+TELLING = LEAD + "$"
+PASSWORD = r"(?i)(passw|passphrase|passcode|pwd)\w*\W{0,6}((is|was)\W{1,3})?$"
 HARMLESS = r"(?i)(commit|sha-?\d*|md5|digest|checksum|hash|revision|uuid|id|order|card|phone|number|build|version|file|see)\W{0,6}$"
 
 
 def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows (id, nth, before, candidate, after) for every match of the pattern in every whole text."""
-    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                        F.regexp_extract_all(text_col, F.lit(CANDIDATE), F.lit(0)).alias("found")).where(F.size("found") > 0)
-    return found.select("id", F.split("text", CANDIDATE).alias("between"), F.posexplode("found").alias("nth", "candidate")) \
-        .select("id", "nth", F.right(F.get("between", "nth"), F.lit(AROUND)).alias("before"), "candidate",
-                F.left(F.get("between", F.col("nth") + 1), F.lit(AROUND)).alias("after"))
+    marked = F.regexp_replace(F.regexp_replace(text_col, LEAD, "$0" + VALUE_MARK), CANDIDATE, f"{EDGE}$0{EDGE}")
+    # Every second piece is a candidate.
+    pieces = docs.select(F.col(id_col).alias("id"), F.split(marked, EDGE).alias("pieces"))
+
+    def piece(k: Column) -> Column:
+        return F.coalesce(F.when(k >= 0, F.get("pieces", k)), F.lit(""))
+
+    def plain(text: Column) -> Column:
+        return F.replace(text, F.lit(VALUE_MARK), F.lit(""))
+
+    found = F.filter(F.transform("pieces", lambda x, k: F.when(k % 2 == 1, F.struct(
+        F.right(plain(F.concat(piece(k - 2), piece(k - 1))), F.lit(AROUND)).alias("before"), plain(x).alias("candidate"),
+        F.left(plain(F.concat(piece(k + 1), piece(k + 2))), F.lit(AROUND)).alias("after")))), lambda x: x.isNotNull())
+    # An outer explode, since a filter on the pieces would match the pattern a second time.
+    return pieces.select("id", F.posexplode_outer(found).alias("nth", "found")).where("found IS NOT NULL").select("id", "nth", "found.*")
 
 
 def features() -> dict[str, Column]:
@@ -60,6 +95,14 @@ def features() -> dict[str, Column]:
         "beyond_hex": share("[G-Zg-z]"),
         "joints": share("[-_/]"),
         "dictionary": 1 - F.length(F.regexp_replace(F.lower("candidate"), "|".join(DICTIONARY), "")) / size,
+        "other_signs": share(r"[^A-Za-z0-9+/_\s-]"),
+        "calls": share(r"[(){}\[\]<>$]"),
+        "spaces": share(r"\s"),
+        "wordlike": 1 - F.length(F.regexp_replace("candidate", "[A-Z]?[a-z]{3,}", "")) / size,
+        "consonants": 1 - F.length(F.regexp_replace("candidate", "(?i)[b-df-hj-np-tv-xz]{4,}", "")) / size,
+        "prefixed": F.col("candidate").rlike("^" + PREFIXES).cast("double"),
+        "url_login": (F.col("before").rlike(r"://[^\s/@:]*:$") & F.col("after").startswith("@")).cast("double"),
+        "password": F.col("before").rlike(PASSWORD).cast("double"),
         "in_path": (F.col("before").rlike(r"([/\\.]|://\S*)$") | F.col("candidate").rlike("/.*/") | F.col("after").rlike(r"^[/\\.]\w")).cast("double"),
         "assigned": F.col("before").rlike(r"[=:]\s?[\"']?$").cast("double"),
         "telling": F.col("before").rlike(TELLING).cast("double"),
