@@ -33,13 +33,14 @@ def boilerplate(docs: DataFrame, text_col: str, site: Column, max_ratio: float,
 
 
 def drop_boilerplate(docs: DataFrame, *, text_col: str = "text", site: Column | None = None,
-                     max_ratio: float = 0.1, min_pages: int = 10) -> DataFrame:
+                     max_ratio: float = 0.1, min_pages: int = 2) -> DataFrame:
     """``docs`` with each text freed of lines that over ``max_ratio`` of its site's pages carry.
 
     ``site`` is the host of a page (default: the column ``source``); pages
-    without one form a site of their own. Lines on fewer than ``min_pages`` pages
-    always stay, so small sites lose nothing. A page that has no other lines
-    stays whole: then the lines are its content. Blank lines stay.
+    without one form a site of their own. The ratio decides on sites of every
+    size; only lines on fewer than ``min_pages`` distinct pages always stay, since
+    a line on a single page is not repeated. A page that has no other lines stays
+    whole: then the lines are its content. Blank lines stay.
 
     All columns pass through; ``n_lines`` and ``n_dropped`` are added and replace
     input columns of those names. A NULL text stays NULL.
