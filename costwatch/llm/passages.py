@@ -1,13 +1,11 @@
 """Removing passages that also stand earlier in the corpus.
 
-The suffixes of all texts, cut after ``window`` words, form a tree whose nodes at
-that depth are the passages; a node that several suffixes reach is a repeat. The
-tree is never built in one place. Suffixes are first split by short prefixes:
-of the prefixes of eight words that begin within a passage, its least by hash.
-Equal passages share it, so where only one document has that prefix no passage
-can repeat, and that branch ends. What remains is split by the full passage,
-which divides even a prefix that a third of all documents share. A node is
-known by the hash of the words that lead to it.
+Passages of ``window`` words are compared by hashes of their words; no suffix
+tree is built, since repeats of one fixed length need none. Passages are first
+grouped by a short prefix: of the sequences of eight words within a passage, the
+least by hash. Equal passages share it, so where only one document has that
+sequence no passage can repeat. What remains is grouped by the hash of the full
+passage, which divides even a sequence that a third of all documents share.
 """
 
 from __future__ import annotations
