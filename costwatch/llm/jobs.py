@@ -27,9 +27,8 @@ def vocabulary() -> dict[bytes, int]:
 
 
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document."""
-    docs = table(spark, folder, "documents").select("doc_id", "source")
-    return sharding.place(docs, F.col("doc_id"), SHARDS)
+    """Every whole document with its shard."""
+    return sharding.place(table(spark, folder, "documents"), F.col("doc_id"), SHARDS)
 
 
 def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
