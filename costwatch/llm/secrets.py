@@ -4,12 +4,15 @@ A pattern finds candidates: whatever follows a telling word such as "password",
 passwords in URLs, keys with a known prefix, and long runs of letters and digits.
 The forest, trained from labelled findings, tells secrets from digests, numbers,
 names, paths and plain words by the candidate's length, its changes between kinds
-of characters, how much of it reads like words, whether it is part of a path, and
+of characters, how much of it is made of the corpus's frequent words, whether it is part of a path, and
 the words around it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -17,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costwatch.session import new_run_dir
+
 # Beginnings of names that secrets are given to ("author" and "authority" are none).
 NAMES = r"(?=[ABCKLPSTabcklpst])(?i:key|token|secret|passw|passphrase|passcode|pwd|auth(?!ors?\b|ority)|bearer|credential|login)"
 
@@ -45,14 +50,8 @@ CANDIDATE = "|".join([
 # Characters of text on either side that are looked at.
 AROUND = 40
 
-# Words that names, placeholders and paths are made of.
-DICTIONARY = (
-    "access", "account", "admin", "alpha", "backup", "beta", "build", "bucket", "cache", "change", "client", "cluster", "config",
-    "customer", "data", "default", "demo", "dummy", "example", "file", "final", "image", "index", "invoice", "item", "key", "lib",
-    "local", "main", "model", "module", "number", "order", "package", "page", "password", "placeholder", "product", "project",
-    "python", "release", "report", "sample", "secret", "server", "service", "site", "source", "stage", "system", "table", "test",
-    "token", "update", "user", "value", "version", "your",
-)
+# Words of the dictionary: the most frequent ones of the corpus, few enough for every task to hold.
+DICTIONARY_WORDS = 5000
 
 # Words before a secret, and words before what only looks like one.
 TELLING = LEAD + "$"
@@ -79,9 +78,19 @@ def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return pieces.select("id", F.posexplode_outer(found).alias("nth", "found")).where("found IS NOT NULL").select("id", "nth", "found.*")
 
 
-def features() -> dict[str, Column]:
+def common_words(docs: DataFrame, *, text_col: str = "text", most: int = DICTIONARY_WORDS) -> list[str]:
+    """The words of four letters or more that the most texts hold, in lower case; names, placeholders and paths are made of them."""
+    held = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(F.col(text_col), F.lit(""))), F.lit("[a-z]{4,}"), F.lit(0)))
+    counts = docs.select(F.explode(held).alias("word")).groupBy("word").count()
+    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(most).collect()]
+
+
+def features(dictionary: Sequence[str]) -> dict[str, Column]:
     """The forest's inputs, from the columns ``before``, ``candidate`` and ``after``."""
     size = F.length("candidate")
+    # The words that a name such as "backupServer_list" is put together from.
+    parts = F.regexp_extract_all("candidate", F.lit("[A-Z]?[a-z]{3,}|[A-Z]{4,}"), F.lit(0))
+    known = F.filter(parts, lambda w: F.lower(w).isin(*dictionary))
 
     def share(pattern: str) -> Column:
         return F.regexp_count("candidate", F.lit(pattern)) / size
@@ -94,7 +103,7 @@ def features() -> dict[str, Column]:
         "upper": share("[A-Z]"),
         "beyond_hex": share("[G-Zg-z]"),
         "joints": share("[-_/]"),
-        "dictionary": 1 - F.length(F.regexp_replace(F.lower("candidate"), "|".join(DICTIONARY), "")) / size,
+        "dictionary": F.length(F.array_join(known, "")) / size,
         "other_signs": share(r"[^A-Za-z0-9+/_\s-]"),
         "calls": share(r"[(){}\[\]<>$]"),
         "spaces": share(r"\s"),
@@ -110,26 +119,37 @@ def features() -> dict[str, Column]:
     }
 
 
-def train(labelled: DataFrame, *, trees: int = 40, depth: int = 7) -> PipelineModel:
+@dataclass(frozen=True)
+class Detector:
+    """A trained forest and the dictionary that its inputs rest on."""
+
+    forest: PipelineModel
+    dictionary: tuple[str, ...]
+
+
+def train(labelled: DataFrame, dictionary: Sequence[str], *, trees: int = 40, depth: int = 7) -> Detector:
     """A forest from rows (before, candidate, after, label), where label 1 marks a secret and 0 a false positive.
 
-    Rows with a NULL or an empty candidate are left out.
+    ``dictionary`` holds words in lower case, see ``common_words``. Rows with a NULL or an empty candidate are left out.
     """
-    inputs = features()
+    inputs = features(dictionary)
     rows = labelled.where("candidate <> '' AND label IN (0, 1)").fillna("", ["before", "after"])
     rows = rows.select(*[c.alias(n) for n, c in inputs.items()], F.col("label").cast("double"))
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="inputs")
     forest = RandomForestClassifier(featuresCol="inputs", labelCol="label", numTrees=trees, maxDepth=depth, seed=7)
-    return PipelineModel([assembler, forest.fit(assembler.transform(rows))])
+    # A fitted forest refers to the session through its training summary and then can't always be sent to tasks; a loaded one has none.
+    path = new_run_dir(labelled.sparkSession, "secret-forest")
+    PipelineModel([assembler, forest.fit(assembler.transform(rows))]).save(path)
+    return Detector(PipelineModel.load(path), tuple(dictionary))
 
 
-def find_secrets(docs: DataFrame, model: PipelineModel, *, id_col: str = "doc_id", text_col: str = "text",
+def find_secrets(docs: DataFrame, detector: Detector, *, id_col: str = "doc_id", text_col: str = "text",
                  least: float = 0.5) -> DataFrame:
     """One row per secret: ``nth`` candidate of its document, the ``secret`` and its ``probability`` (at least ``least``).
 
     A NULL or empty text has none. Repeated rows have their findings each.
     """
     rows = candidates(docs, id_col, text_col)
-    scored = model.transform(rows.select("*", *[c.alias(n) for n, c in features().items()]))
+    scored = detector.forest.transform(rows.select("*", *[c.alias(n) for n, c in features(detector.dictionary).items()]))
     return scored.select(F.col("id").alias(id_col), "nth", F.col("candidate").alias("secret"),
                          F.get(vector_to_array("probability"), F.lit(1)).alias("probability")).where(F.col("probability") >= least)
