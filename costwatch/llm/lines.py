@@ -33,26 +33,29 @@ def boilerplate(docs: DataFrame, text_col: str, site: Column, max_ratio: float,
 
 
 def drop_boilerplate(docs: DataFrame, *, text_col: str = "text", site: Column | None = None,
-                     max_ratio: float = 0.1, min_pages: int = 2) -> DataFrame:
+                     max_ratio: float = 0.1, min_pages: int = 2, keep_emptied: bool = False) -> DataFrame:
     """``docs`` with each text freed of lines that over ``max_ratio`` of its site's pages carry.
 
     ``site`` is the host of a page (default: the column ``source``); pages
     without one form a site of their own. The ratio decides on sites of every
     size; only lines on fewer than ``min_pages`` distinct pages always stay, since
-    a line on a single page is not repeated. A page that has no other lines stays
-    whole: then the lines are its content. Blank lines stay.
+    a line on a single page is not repeated. With ``keep_emptied``, a page that has
+    no other lines stays whole. Blank lines stay.
 
     All columns pass through; ``n_lines`` and ``n_dropped`` are added and replace
     input columns of those names. A NULL text stays NULL.
     """
     site = F.col("source") if site is None else site
     bad = stored(boilerplate(docs, text_col, site, max_ratio, min_pages), "boilerplate")
-    lines = F.split(F.col(text_col), "\n")
+    # The input stays in one column of its own, so that its names can't clash with others.
+    both = docs.select(F.struct("*").alias("page"), site.alias("of_site")).join(bad, F.col("of_site").eqNullSafe(F.col("site")), "left")
+    lines = F.split(F.col("page")[text_col], "\n")
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("site_lines", _key(x)), F.lit(False)))
-    emptied = F.size(F.filter(kept, lambda x: F.trim(x) != "")) == 0
-    marked = docs.join(bad, site.eqNullSafe(bad["site"]), "left").withColumn(
-        "site_kept", F.when(F.col("site_lines").isNull() | emptied, lines).otherwise(kept))
+    whole = F.col("site_lines").isNull()
+    if keep_emptied:
+        whole |= F.size(F.filter(kept, lambda x: F.trim(x) != "")) == 0
+    marked = both.withColumn("site_kept", F.when(whole, lines).otherwise(kept))
     return marked.select(
-        *[F.array_join("site_kept", "\n").alias(c) if c == text_col else docs[f"`{c}`"] for c in docs.columns if c not in ("n_lines", "n_dropped")],
+        *[F.array_join("site_kept", "\n").alias(c) if c == text_col else F.col("page")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")],
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size(lines) - F.size("site_kept"), F.lit(0)).alias("n_dropped"))

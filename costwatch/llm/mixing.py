@@ -66,10 +66,11 @@ def mix(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", sour
     rates = stored(repetition_rates(docs, source, size, weights, temperature, epochs)
                    .select("mixed_source", poisson_cdf(F.col("rate")).alias("mixed_cdf")), "mixing-rates")
     key = F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).otherwise(F.xxhash64(id_col))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / F.lit(float(1 << 53))
+    # The input stays in one column of its own, so that its names can't clash with others.
+    drawn = docs.select(F.struct("*").alias("document"), F.col(source).alias("of_source"), key.alias("key"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / F.lit(float(1 << 53))
     times = F.size(F.filter("mixed_cdf", lambda p: p < draw))
-    copies = (docs.join(rates, docs[source].eqNullSafe(rates["mixed_source"]))
-              .withColumn("replica", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))))
-              .drop("mixed_source", "mixed_cdf"))
-    order = F.xxhash64(F.lit(seed + 1), key, "replica")
-    return copies.repartition(order).sortWithinPartitions(order)
+    copies = (drawn.join(rates, F.col("of_source").eqNullSafe(F.col("mixed_source")))
+              .select("document", "key", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))).alias("replica")))
+    order = F.xxhash64(F.lit(seed + 1), "key", "replica")
+    return copies.repartition(order).sortWithinPartitions(order).select("document.*", "replica")

@@ -158,7 +158,7 @@ def _verified(rows: DataFrame, n: int, threshold: float) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                     threshold: float = 0.8, tolerance: float = 1e-6) -> DataFrame:
-    """Per document: ``class_id``, ``n_links`` and ``kept``.
+    """Per document: ``class_id``, ``n_links``, ``kept`` and ``text_md5`` (binary), which tells rows that share an id apart.
 
     Two documents are linked if the sets of ``n`` consecutive words of their texts
     have a Jaccard similarity of at least ``threshold``; a text of fewer words has
@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
 
     Texts without words (NULL, empty, blank) link with nothing, nor do rows
     without an id; such rows are kept. Rows that repeat an id count as documents
-    of their own and are kept or not together.
+    of their own; each is kept if its id is that of its class.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.withColumn("copy_of", F.unhex(F.md5("text")))
@@ -191,6 +191,6 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     checked = stored(_verified(in_blocks(with_text, "near", F.col("size"), "node", BLOCK), n, threshold), "links")
 
     found = classes(texts.select("node", "id", "copy_of", "copies"), checked)
-    out = rows.select("id", F.when(F.col("id").isNotNull(), F.col("copy_of")).alias("copy_of")).join(found, "copy_of", "left")
+    out = rows.select("id", F.col("copy_of").alias("text_md5"), F.when(F.col("id").isNotNull(), F.col("copy_of")).alias("copy_of")).join(found, "copy_of", "left")
     return out.select(F.col("id").alias(id_col), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
-                      F.coalesce(F.col("id") == F.col("class_id"), F.lit(True)).alias("kept"))
+                      F.coalesce(F.col("id") == F.col("class_id"), F.lit(True)).alias("kept"), "text_md5")
