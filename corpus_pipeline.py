@@ -28,9 +28,11 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    gone = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(COLUMNS)
+    """One document of each group of near duplicates, and one row of those that repeat id and text."""
+    row = ["doc_id", "text_md5"]
+    gone = near_duplicates.near_duplicates(docs).where("NOT kept").select(row)
+    known = docs.withColumn("text_md5", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+    return known.join(gone.hint("shuffle_hash"), row, "left_anti").dropDuplicates(row).select(COLUMNS)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
