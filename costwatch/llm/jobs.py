@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costwatch.llm import bpe, lines, mixing, near_duplicates, passages, quality, sharding, vectors
+from costwatch.llm import bpe, copied_bytes, lines, mixing, near_duplicates, passages, quality, sharding, vectors
 
 # Shards that a training run reads side by side.
 SHARDS = [f"shard-{k:04d}" for k in range(512)]
@@ -57,6 +57,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def copied_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without strings of 50 bytes that an earlier document has too."""
+    kept = copied_bytes.drop_copied_bytes(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 # Documents that score less are rejected.
 GOOD = 0.3
 
