@@ -276,9 +276,10 @@ def drop_copied_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     anchors = _anchors(rows.where("id IS NOT NULL"), window)
     often = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     shared = anchors.join(often, "anchor").groupBy("id").agg(F.collect_list("anchor").alias("shared"))
-    found = stored(_shared_stretches(joined(shared, "shared"), window), "stretches")
+    # Neighbouring stretches overlap, which zstd makes up for.
+    found = stored(_shared_stretches(joined(shared, "shared"), window), "stretches", "zstd")
 
-    distinct = stored(found.groupBy("anchor", "hash", "bytes").agg(F.min("id").alias("first")), "distinct-stretches")
+    distinct = stored(found.groupBy("anchor", "hash", "bytes").agg(F.min("id").alias("first")), "distinct-stretches", "zstd")
     sizes = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")  # a single stretch has none to compare with
     several = distinct.join(sizes, "anchor")
     repeats = _sorted_repeats(several.where(F.col("n") <= MOST), window).unionByName(_grouped_repeats(several.where(F.col("n") > MOST), window))

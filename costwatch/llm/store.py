@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from costwatch.session import new_run_dir
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet under the shared work folder and read it back.
 
     The result no longer depends on lost executors, and Spark knows its size,
     so a join broadcasts it only if it is small.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
