@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costwatch.llm import bpe, copied_bytes, lines, mixing, near_duplicates, passages, quality, sharding, vectors
+from costwatch.llm import bpe, copied_bytes, filter_audit, hard_negatives, lines, mixing, near_duplicates, passages, quality, sharding, vectors
 
 # Shards that a training run reads side by side.
 SHARDS = [f"shard-{k:04d}" for k in range(512)]
@@ -63,6 +63,18 @@ def copied_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source in every order, alone and after each other."""
+    return filter_audit.text_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh has the next label, as a model must bear wrong labels."""
+    vectors = table(spark, folder, "embeddings")
+    wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", wrong), F.col("vec_id") % 100 == 0)
+
+
 # Documents that score less are rejected.
 GOOD = 0.3
 
