@@ -33,7 +33,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Characters of text and number of token ids handled at once.
 SLICE_CHARS, SLICE_IDS = 1_000_000, 500_000
 # Bytes of chunks and their ids that a worker process remembers, about; the memory starts anew beyond that.
-REMEMBERED = 50_000_000
+REMEMBERED = 150_000_000
 # Bytes of a remembered chunk beside its text and ids.
 OVERHEAD = 200
 # Bytes from which a word is contracted at many places in one round.
