@@ -1,12 +1,8 @@
-"""Staging tables: whole-table replacement that readers see atomically.
-
-Each write of a table goes to a fresh version folder
-``<root>/<table>/v-<seq>-<token>/`` and is then published by creating an
-empty marker ``<root>/<table>/_commits/<seq>-<token>``. Readers open the
-version named by the greatest marker (each is numbered one above the last), so they see either the old rows or
-the new rows of a table, never a mix, and a write that stopped part-way
-(no marker) is simply never read. A rerun writes and publishes a new
-version; unpublished versions can be vacuumed by the operator.
+"""Staging tables: whole loads, and changes applied by key.
+
+Tables are plain Parquet folders that Spark writes and replaces. Those of the
+six datasets are parted by a hash of their key, so that a change set rewrites
+only the parts that hold its keys.
 """
 
 from __future__ import annotations
@@ -15,73 +11,71 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from costwatch.schemas import SPECS, Tables
+from costwatch.schemas import SPECS, DatasetSpec, Tables
 from costwatch.sources.ingest import (DEFAULT_DATE_FORMATS, DEFAULT_NULL_TOKENS, KeyViolationError, conform,
                                       key_violations, load_losses)
 
-COMMITS = "_commits"
+# The column that tells a row's part, and the number of parts of a dataset.
+PART, PARTS = "load_part", 32
+
+
+def part_of(spec: DatasetSpec) -> Column:
+    """The part of a dataset's row; all rows that a change can replace together have the same."""
+    key = spec.key or ("vendor_id", "invoice_number")
+    return F.pmod(F.xxhash64(*key), F.lit(PARTS)).cast("int")
 
 
 class StagingStore:
-    """A folder of staging tables with atomic whole-table overwrite."""
+    """A folder of tables by name."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _commits(self, table: str) -> list[str]:
-        d = self._Path(f"{self.root}/{table}/{COMMITS}")
-        if not self._fs.exists(d):
-            return []
-        names = [s.getPath().getName() for s in self._fs.listStatus(d)]
-        return sorted(n for n in names if not n.startswith((".", "_")))
-
-    def exists(self, table: str) -> bool:
-        return bool(self._commits(table))
 
     def path(self, table: str) -> str:
-        """Folder of the published version of ``table``."""
-        commits = self._commits(table)
-        if not commits:
-            raise FileNotFoundError(f"no published version of staging table {table} under {self.root}")
-        return f"{self.root}/{table}/v-{commits[-1]}"
+        return f"{self.root}/{table}"
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        return self.with_parts(table).drop(PART)
+
+    def with_parts(self, table: str) -> DataFrame:
+        """``table`` with the part of each row, if it has parts. An empty table in parts has no file to tell its schema."""
+        spec = next((s for s in SPECS.values() if s.target == table), None)
+        reader = self.spark.read if spec is None else self.spark.read.schema(T.StructType([*spec.schema.fields, T.StructField(PART, T.IntegerType())]))
+        return reader.parquet(self.path(table))
 
     def overwrite(self, df: DataFrame, table: str) -> int:
-        """Replace ``table`` whole with ``df`` and return the number of rows written.
+        """Replace ``table`` whole with ``df``, which must not read from it, and return the number of rows written.
 
-        The count is observed while writing, so the data is read once.
+        The old files go before new ones appear, so readers never see both. After a
+        write that stopped part-way, the next one leaves only its own rows.
         """
-        last = self._commits(table)[-1:]
-        seq = f"{int(last[0].split('-')[0]) + 1 if last else 1:020d}-{uuid.uuid4().hex[:12]}"
-        obs = Observation(f"rows_{table}_{seq[-12:]}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        version = f"{self.root}/{table}/v-{seq}"
-        try:
-            observed.write.mode("errorifexists").parquet(version)
-        except Exception:
-            self._fs.delete(self._Path(version), True)  # what this attempt wrote
-            raise
-        rows = int(obs.get["rows"])
-        marker = self._Path(f"{self.root}/{table}/{COMMITS}/{seq}")
-        self._fs.mkdirs(marker.getParent())
-        if not self._fs.createNewFile(marker):
-            raise RuntimeError(f"could not publish {table} version {seq}")
-        return rows
+        obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:12]}")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(PART) if PART in df.columns else writer).parquet(self.path(table))
+        return int(obs.get["rows"])
+
+    def replace_parts(self, df: DataFrame, table: str) -> None:
+        """Replace the parts of ``table`` that ``df`` has rows of; ``df`` may read from them.
+
+        If the job stops while Spark puts the new parts in place, one may be missing: then load the table in full.
+        """
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path(table))
 
     def tables(self) -> Tables:
         return Tables.from_frames({name: self.read(spec.target) for name, spec in SPECS.items()},
                                   normalise=False)
 
 
+def in_parts(df: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """``df`` with its part, dealt so that each part is written as few files of a fitting size."""
+    return df.withColumn(PART, part_of(spec)).hint("rebalance", PART)
+
+
 def conform_all(sources: Mapping[str, DataFrame], formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> dict[str, DataFrame]:
     """Check required columns of all six datasets, then conform each (no job runs)."""
     return {name: conform(sources[name], spec, formats) for name, spec in SPECS.items()}
@@ -102,13 +96,12 @@ def check_keys(staged: Mapping[str, DataFrame], sample: int = 20) -> None:
 def write_tables(store: StagingStore, frames: Mapping[str, DataFrame]) -> dict[str, int]:
     """Replace several staging tables, as concurrent Spark jobs; returns rows written per table.
 
-    Each table is still published on its own, whole, once its write is done.
+    Tables of the six datasets are written in parts.
     """
     from concurrent.futures import ThreadPoolExecutor
 
     with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
-        futures = {name: pool.submit(store.overwrite, df, SPECS[name].target if name in SPECS else name)
-                   for name, df in frames.items()}
+        futures = {name: pool.submit(store.overwrite, in_parts(df, SPECS[name]), SPECS[name].target) for name, df in frames.items()}
         return {name: f.result() for name, f in futures.items()}
 
 
@@ -170,20 +163,20 @@ def incremental_load(store: StagingStore, changes: Mapping[str, DataFrame]) -> D
     all rows of each vendor's invoice number that it names and replaces
     those. Rows without a number are added unless as many equal ones are
     staged. All other staged rows stay, as do datasets absent from
-    ``changes``. Changes pass the same column and key checks as a full load,
-    and each table is republished whole; applying a set twice changes nothing.
+    ``changes``. Changes pass the same column and key checks as a full load.
+    Only the parts of a table that hold changed keys are read and rewritten;
+    applying a set twice changes nothing.
     """
-    staged = {name: conform(df, SPECS[name]) for name, df in changes.items()}
-    merged = {}
-    for name, df in staged.items():
-        spec = SPECS[name]
-        current = store.read(spec.target)
-        df = df.select(*spec.columns)
-        merged[name] = _changed_by_key(current, df, list(spec.key)) if spec.key else _changed_invoices(current, df)
+    staged = {name: conform(df, SPECS[name]).select(*SPECS[name].columns).withColumn(PART, part_of(SPECS[name])) for name, df in changes.items()}
     # Staged keys were checked when they were loaded.
     check_keys(staged)
-    changed = {name: staged[name].count() for name in merged}
-    # Each new version reads the published one and is written to a new folder, so this is safe.
-    rows = write_tables(store, merged)
-    report = [(name, SPECS[name].target, changed[name], rows[name]) for name in merged]
+    report = []
+    for name, df in staged.items():
+        spec = SPECS[name]
+        counts = {r[PART]: r["count"] for r in df.groupBy(PART).count().collect()}  # one number per part
+        if counts:
+            current = store.with_parts(spec.target).where(F.col(PART).isin(*counts))
+            merged = _changed_by_key(current, df, list(spec.key)) if spec.key else _changed_invoices(current, df)
+            store.replace_parts(merged.hint("rebalance", PART), spec.target)
+        report.append((name, spec.target, sum(counts.values()), store.read(spec.target).count()))
     return store.spark.createDataFrame(report, "dataset string, target string, changed_rows bigint, row_count bigint")

@@ -30,10 +30,9 @@ def test_rerun_after_stop_leaves_clean_tables(spark, scratch):
     old = dict(src)
     old["purchase_orders"] = frame(spark, "purchase_orders", [{"po_number": "OLD"}])
     load_all(store, old)
-    # A stopped attempt: new POs published, invoices half-written and never published.
+    # A stopped attempt: new POs written, invoices half-written beside the old ones.
     store.overwrite(conform(src["purchase_orders"], SPECS["purchase_orders"]), "stg_purchase_orders")
-    conform(src["vendor_invoices"], SPECS["vendor_invoices"]).limit(1).write.parquet(
-        f"{store.root}/stg_vendor_invoices/v-99999999999999999999-stopped")
+    conform(src["vendor_invoices"], SPECS["vendor_invoices"]).limit(1).write.parquet(f"{store.path('stg_vendor_invoices')}/load_part=99")
     report = {r.dataset: r.row_count for r in load_all(store, src).collect()}
     assert report["purchase_orders"] == 2 and report["vendor_invoices"] == 2
     assert sorted(r.po_number for r in store.read("stg_purchase_orders").collect()) == ["PO1", "PO2"]
@@ -63,6 +62,19 @@ def test_incremental_changes_touch_only_what_they_name(spark, scratch):
         assert inv == [("", 1, "3.00"), ("", 1, "7.00"), ("N1", 1, "4.00"), ("N1", 2, "9.00"), ("N2", 1, "2.00"), ("N3", 1, "6.00")]
 
 
+def test_changes_rewrite_only_the_parts_of_their_keys(spark, scratch):
+    import glob
+
+    store = StagingStore(spark, f"{scratch}/wh")
+    load_all(store, _sources(spark, purchase_orders=[{"po_number": f"PO{k}", "po_amount": D("1.00")} for k in range(300)]))
+    before = set(glob.glob(f"{scratch}/wh/stg_purchase_orders/load_part=*/*.parquet"))
+    report = incremental_load(store, {"purchase_orders": frame(spark, "purchase_orders", [{"po_number": "PO7", "po_amount": D("2.00")}])}).collect()
+    assert [tuple(r) for r in report] == [("purchase_orders", "stg_purchase_orders", 1, 300)]
+    after = set(glob.glob(f"{scratch}/wh/stg_purchase_orders/load_part=*/*.parquet"))
+    assert len(before) > 10 and len(before - after) == 1
+    assert incremental_load(store, {"accruals": frame(spark, "accruals", [])}).collect()[0].changed_rows == 0
+
+
 def test_sql_views_read_like_the_operators(spark, scratch, data_root):
     import datetime as dt
 
