@@ -15,8 +15,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from costwatch.functions.dates import months_before
-from costwatch.operators import (analytics, commitments, controls, late_payments, model, month_end, quality, reports, summary,
-                                 vendors)
+from costwatch.operators import (allocation, analytics, commitments, controls, late_payments, model, month_end, order_checks, quality,
+                                 reports, summary, vendors)
 from costwatch.schemas import Tables
 from costwatch.settings import Settings
 
@@ -365,3 +365,18 @@ def late_payment_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scope_growth_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approved scope changes per project and month, with running totals."""
     return commitments.scope_growth_by_month(*_read(spark, tables_dir, "budget_cost_codes", "vendor_contracts", "contract_amendments"))
+
+
+def payment_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vendor's credits and overpayments set against its oldest unpaid invoices."""
+    return allocation.payment_allocation(open_payables(spark, tables_dir))
+
+
+def contract_value_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that exceeded the value of their contract as approved on that day."""
+    return order_checks.contract_value_at_order(*_read(spark, tables_dir, "purchase_orders", "vendor_contracts", "contract_amendments"))
+
+
+def split_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that may have been split to stay below the approval limit."""
+    return order_checks.split_orders(*_read(spark, tables_dir, "purchase_orders"))

@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 DATASETS = ("project_master", "budget_cost_codes", "vendor_contracts",
-            "purchase_orders", "vendor_invoices", "accruals")
+            "purchase_orders", "vendor_invoices", "accruals", "contract_amendments", "part_payments")
 
 
 def duck(directory: str, sql: str) -> tuple[list[str], list[tuple]]:
