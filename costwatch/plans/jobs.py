@@ -15,8 +15,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from costwatch.functions.dates import months_before
-from costwatch.operators import (allocation, analytics, commitments, controls, late_payments, model, month_end, order_checks, quality,
-                                 reports, summary, vendors)
+from costwatch.operators import (allocation, analytics, commitments, controls, late_payments, model, month_end, order_checks, overruns,
+                                 quality, reports, summary, vendors)
 from costwatch.schemas import Tables
 from costwatch.settings import Settings
 
@@ -380,3 +380,7 @@ def contract_value_at_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders that may have been split to stay below the approval limit."""
     return order_checks.split_orders(*_read(spark, tables_dir, "purchase_orders"))
+
+
+spend_change_points = _op(overruns, "spend_change_points")
+codes_overrunning_together = _op(overruns, "codes_overrunning_together")
