@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costwatch.schemas import SPECS, DatasetSpec, Tables
+from costwatch.session import path_exists
 from costwatch.sources.ingest import (DEFAULT_DATE_FORMATS, DEFAULT_NULL_TOKENS, KeyViolationError, conform,
                                       key_violations, load_losses)
 
@@ -39,6 +40,9 @@ class StagingStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def exists(self, table: str) -> bool:
+        return path_exists(self.spark, self.path(table))
+
     def read(self, table: str) -> DataFrame:
         return self.with_parts(table).drop(PART)
 
