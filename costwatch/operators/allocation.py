@@ -47,13 +47,14 @@ def payment_allocation(payables: DataFrame) -> DataFrame:
 
     # A stretch belongs to the next credit and debt that end; for the last ones of a bucket these are in a later bucket.
     dealt, key = in_order(marks, ["vendor_id"], [F.col("upto").asc()]), ["vendor_id", "bucket"]
-    ahead = Window.partitionBy(*key).orderBy("upto").rowsBetween(0, Window.unboundedFollowing)
+    # Read backwards, since Spark goes over the rest of a window again for every row of one that is open ahead.
+    ahead = Window.partitionBy(*key).orderBy(F.desc("upto")).rowsBetween(Window.unboundedPreceding, 0)
     buckets = dealt.groupBy(*key).agg(F.max("upto").alias("last"), *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("upto"))).alias(f"first_{c}") for c in ("credit", "debt")])
     by_bucket = Window.partitionBy("vendor_id").orderBy("bucket")
     later = by_bucket.rowsBetween(1, Window.unboundedFollowing)
     around = buckets.select(*key, F.lag("last").over(by_bucket).alias("before"), *[F.first(f"first_{c}", ignorenulls=True).over(later).alias(f"later_{c}") for c in ("credit", "debt")])
     stretches = dealt.select(*key, "upto", F.lag("upto").over(Window.partitionBy(*key).orderBy("upto")).alias("previous"),
-                             *[F.first(c, ignorenulls=True).over(ahead).alias(c) for c in ("credit", "debt")]).join(around, key)
+                             *[F.last(c, ignorenulls=True).over(ahead).alias(c) for c in ("credit", "debt")]).join(around, key)
     start = F.coalesce("previous", "before", F.lit(0).cast(MONEY))
     owned = stretches.select("vendor_id", (F.col("upto") - start).cast(MONEY).alias("applied_amount"), *[F.coalesce(c, f"later_{c}").alias(c) for c in ("credit", "debt")])
     return owned.where("credit IS NOT NULL AND debt IS NOT NULL").select(

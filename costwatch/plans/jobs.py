@@ -15,8 +15,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from costwatch.functions.dates import months_before
-from costwatch.operators import (allocation, analytics, commitments, controls, late_payments, model, month_end, order_checks, overruns,
-                                 quality, reports, summary, vendors)
+from costwatch.operators import (allocation, analytics, commitments, controls, late_payments, model, month_end, order_checks, order_matching,
+                                 outliers, overruns, quality, reports, summary, vendors)
 from costwatch.schemas import Tables
 from costwatch.settings import Settings
 
@@ -384,3 +384,18 @@ def split_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 spend_change_points = _op(overruns, "spend_change_points")
 codes_overrunning_together = _op(overruns, "codes_overrunning_together")
+unusual_invoices = _op(outliers, "unusual_invoices")
+
+
+def suggested_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely orders for invoices without a valid order number, tested on the invoices of the last six months."""
+    t, s = inputs(spark, tables_dir)
+    return order_matching.suggested_orders(t, months_before(s.as_of + _dt.timedelta(days=1), 6), s.as_of)
+
+
+def payment_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide which invoices that have fallen due to pay or to hold, and store both lists."""
+    from costwatch.plans.run import store_payment_run
+
+    t, s = inputs(spark, tables_dir)
+    return store_payment_run(_store(spark, "payment_run"), t, *_read(spark, tables_dir, "part_payments"), s)

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from costwatch.functions.dates import as_date
 from costwatch.operators import model, summary
+from costwatch.operators.payment_run import payment_run
 from costwatch.schemas import SPECS, Tables
+from costwatch.session import materialize
 from costwatch.settings import Settings
 from costwatch.sources.ingest import DEFAULT_DATE_FORMATS, DEFAULT_NULL_TOKENS
 from costwatch.sources.staging import StagingStore, csv_sources, load_all
 
 SUMMARY_TABLE = "exceptions_summary"
+TO_PAY, HELD = "invoices_to_pay", "invoices_held"
 
 # Cost-model views exposed to SQL readers, by name.
 VIEWS = {
@@ -63,6 +66,14 @@ def run_from_csv(store: StagingStore, directory: str, s: Settings, formats: Sequ
     return write_exceptions_summary(store, store.tables(), s)
 
 
+def store_payment_run(store: StagingStore, t: Tables, payments: DataFrame, s: Settings) -> DataFrame:
+    """Replace the stored lists of invoices to pay and of held ones with this run's, and read both back."""
+    decided = materialize(payment_run(t, payments, s))
+    store.overwrite(decided.where(F.size("hold_reasons") == 0), TO_PAY)
+    store.overwrite(decided.where(F.size("hold_reasons") > 0), HELD)
+    return store.read(TO_PAY).unionByName(store.read(HELD))
+
+
 def register_views(store: StagingStore, s: Settings) -> DataFrame:
     """Register ``stg_*`` tables and ``vw_*`` views as temp views; list them.
 
