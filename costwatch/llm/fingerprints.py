@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Independent samples of a fingerprint; the standard error of a likeness is at most 1 / (2 sqrt(SAMPLES)).
-SAMPLES = 32
+SAMPLES = 56
 
 # Steps of the tables from which gamma variables are read: far cheaper than the logarithms they replace.
 STEPS = 1024
