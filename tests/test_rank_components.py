@@ -74,3 +74,10 @@ def test_a_long_chain_of_invoices_is_one_group(spark):
     t = tables(spark, vendor_invoices=[{"invoice_number": f"N{k // 2}", "vendor_id": 1, "invoice_amount": D((k + 1) // 2 + 1),
                                         "invoice_date": d("2024-01-01")} for k in range(1000)])
     assert [(r.group_size, len(r.invoice_numbers)) for r in duplicate_invoice_groups(t).collect()] == [(1000, 500)]
+
+
+def test_grouping_invoices_sends_no_table_through_the_driver(spark):
+    t = tables(spark, vendor_invoices=[{"invoice_number": f"N{k // 2}", "vendor_id": 1, "invoice_amount": D(k), "invoice_date": d("2024-01-01")} for k in range(20)])
+    groups = duplicate_invoice_groups(t)
+    assert groups.count() == 10
+    assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
