@@ -1,6 +1,7 @@
 """Unusual amounts, likely orders, payment runs and alerts after due dates: worked rows and comparisons with plain loops."""
 
 import datetime as dt
+import glob
 import math
 from decimal import Decimal as D
 
@@ -108,3 +109,4 @@ def test_alerts_follow_late_invoices_and_payments(spark, scratch):
     assert then == {"B": (15, 120, 20), "D": (10, 70, 0)}
     again = due_dates.run_unpaid_after_due(spark, f"{scratch}/in/*/invoices", f"{scratch}/in/*/payments", f"{scratch}/work", day(25))
     assert len(rows_of(again)[1]) == 2
+    assert not glob.glob(f"{scratch}/work/*/checkpoint/state")  # progress is kept, but no state that grows with the invoices
