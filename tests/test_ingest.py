@@ -53,6 +53,22 @@ def test_csv_round_trip_binds_by_header_and_keeps_text(spark, scratch):
     assert got == [("PO1 ", 'say "hi", ok', "P\t1", None), ("PO2", "line\nbreak", "P2", None)]
 
 
+def test_large_file_is_parsed_in_pieces_unless_fields_break_lines(spark, scratch):
+    # Made-up values; the second file has a line break within quotes.
+    for name, last in (("plain", '"a ""b"", c"'), ("broken", '"a\nb"')):
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write("id,note\n" + "".join(f'{k},"x, {k}"\n' for k in range(2000)) + f"2000,{last}\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        plain, broken = (read_raw(spark, f"{scratch}/{name}.csv") for name in ("plain", "broken"))
+        assert plain.rdd.getNumPartitions() > 1
+        for df, last in ((plain, 'a "b", c'), (broken, "a\nb")):
+            assert sorted((int(r.id), r.note) for r in df.collect()) == [*((k, f"x, {k}") for k in range(2000)), (2000, last)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
 def test_header_only_file_gives_no_rows(spark, scratch):
     p = f"{scratch}/accruals.csv"
     with open(p, "w") as f:
