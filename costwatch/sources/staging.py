@@ -60,7 +60,7 @@ class StagingStore:
         """
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:12]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        (writer.partitionBy(PART) if PART in df.columns else writer).parquet(self.path(table))
+        (writer.partitionBy(PART) if PART in df.columns else writer).parquet(self.path(table), compression="zstd")
         return int(obs.get["rows"])
 
     def replace_parts(self, df: DataFrame, table: str) -> None:
@@ -68,7 +68,7 @@ class StagingStore:
 
         If the job stops while Spark puts the new parts in place, one may be missing: then load the table in full.
         """
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path(table))
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path(table), compression="zstd")
 
     def tables(self) -> Tables:
         return Tables.from_frames({name: self.read(spec.target) for name, spec in SPECS.items()},
@@ -76,8 +76,9 @@ class StagingStore:
 
 
 def in_parts(df: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """``df`` with its part, dealt so that each part is written as few files of a fitting size."""
-    return df.withColumn(PART, part_of(spec)).hint("rebalance", PART)
+    """``df`` with its part. Each part is written as few files, except for invoices: they are too many to be moved for that."""
+    parted = df.withColumn(PART, part_of(spec))
+    return parted.hint("rebalance", PART) if spec.key else parted
 
 
 def conform_all(sources: Mapping[str, DataFrame], formats: Sequence[str] = DEFAULT_DATE_FORMATS) -> dict[str, DataFrame]:

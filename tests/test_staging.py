@@ -4,7 +4,7 @@ from decimal import Decimal as D
 
 from costwatch.schemas import SPECS
 from costwatch.sources.ingest import conform
-from costwatch.sources.staging import StagingStore, incremental_load, load_all
+from costwatch.sources.staging import StagingStore, in_parts, incremental_load, load_all
 from tests.builders import frame
 
 
@@ -75,6 +75,12 @@ def test_changes_rewrite_only_the_parts_of_their_keys(spark, scratch):
     assert incremental_load(store, {"accruals": frame(spark, "accruals", [])}).collect()[0].changed_rows == 0
 
 
+def test_invoices_are_loaded_without_moving_them(spark):
+    invoices = frame(spark, "vendor_invoices", [{"invoice_number": f"N{k}", "vendor_id": 1} for k in range(50)])
+    plan = in_parts(invoices, SPECS["vendor_invoices"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def test_sql_views_read_like_the_operators(spark, scratch, data_root):
     import datetime as dt
 
