@@ -145,19 +145,23 @@ def csv_sources(spark: SparkSession, directory: str, null_tokens: Sequence[str]
     return {name: read_raw(spark, f"{base}/{name}.csv", multiline, null_tokens) for name in SPECS}
 
 
-def _changed_by_key(current: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``current`` whose key the changes do not carry, plus the changes. Keys compare null-safely."""
-    keys = changes.select(*[F.col(k).alias(f"__c_{k}") for k in key]).distinct()
+def _without_keys(current: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``current`` whose key the changes do not carry. Keys compare null-safely."""
+    keys = changes.select(*[F.col(k).alias(f"__c_{k}") for k in key])
     cond = reduce(lambda a, b: a & b, [current[k].eqNullSafe(keys[f"__c_{k}"]) for k in key])
-    return current.join(keys, cond, "left_anti").unionByName(changes)
+    return current.join(keys, cond, "left_anti")
 
 
 def _changed_invoices(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Invoices replaced by vendor and number; of those without a number, only copies not yet staged are added."""
+    """Invoices replaced by vendor and number; of those without a number, only copies not yet staged are added.
+
+    Changed rows, which may be as many as the table has, are written from where they are read.
+    """
     numbered = F.col("invoice_number").isNotNull()
-    merged = _changed_by_key(current.where(numbered), changes.where(numbered), ["vendor_id", "invoice_number"])
+    kept = _without_keys(current.where(numbered), changes.where(numbered), ["vendor_id", "invoice_number"])
     unnumbered = current.where(~numbered)
-    return merged.unionByName(unnumbered).unionByName(changes.where(~numbered).exceptAll(unnumbered))
+    others = kept.unionByName(unnumbered).unionByName(changes.where(~numbered).exceptAll(unnumbered))
+    return others.hint("rebalance", PART).unionByName(changes.where(numbered))
 
 
 def incremental_load(store: StagingStore, changes: Mapping[str, DataFrame]) -> DataFrame:
@@ -181,7 +185,10 @@ def incremental_load(store: StagingStore, changes: Mapping[str, DataFrame]) -> D
         counts = {r[PART]: r["count"] for r in df.groupBy(PART).count().collect()}  # one number per part
         if counts:
             current = store.with_parts(spec.target).where(F.col(PART).isin(*counts))
-            merged = _changed_by_key(current, df, list(spec.key)) if spec.key else _changed_invoices(current, df)
-            store.replace_parts(merged.hint("rebalance", PART), spec.target)
+            if spec.key:
+                merged = _without_keys(current, df, spec.key).unionByName(df).hint("rebalance", PART)
+            else:
+                merged = _changed_invoices(current, df)
+            store.replace_parts(merged, spec.target)
         report.append((name, spec.target, sum(counts.values()), store.read(spec.target).count()))
     return store.spark.createDataFrame(report, "dataset string, target string, changed_rows bigint, row_count bigint")

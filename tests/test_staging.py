@@ -81,6 +81,16 @@ def test_invoices_are_loaded_without_moving_them(spark):
     assert "Exchange" not in plan
 
 
+def test_changed_rows_are_written_without_moving_them(spark, scratch, monkeypatch):
+    invoices = [{"invoice_number": f"N{k}", "vendor_id": 1, "invoice_amount": D(k)} for k in range(50)]
+    store, merged = StagingStore(spark, f"{scratch}/wh"), []
+    load_all(store, _sources(spark, vendor_invoices=invoices))
+    monkeypatch.setattr(store, "replace_parts", lambda df, table: merged.append(df))
+    incremental_load(store, {"vendor_invoices": frame(spark, "vendor_invoices", invoices)})
+    assert merged[0].count() == 50
+    assert merged[0]._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
+
+
 def test_sql_views_read_like_the_operators(spark, scratch, data_root):
     import datetime as dt
 
