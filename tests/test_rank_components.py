@@ -79,5 +79,5 @@ def test_a_long_chain_of_invoices_is_one_group(spark):
 def test_grouping_invoices_sends_no_table_through_the_driver(spark):
     t = tables(spark, vendor_invoices=[{"invoice_number": f"N{k // 2}", "vendor_id": 1, "invoice_amount": D(k), "invoice_date": d("2024-01-01")} for k in range(20)])
     groups = duplicate_invoice_groups(t)
-    assert groups.count() == 10
+    assert len(groups.collect()) == 10
     assert "Broadcast" not in groups._jdf.queryExecution().executedPlan().toString()
