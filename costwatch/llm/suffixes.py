@@ -17,7 +17,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """``start[i]``, ``start[i] + 1``, ... for ``size[i]`` numbers each, one after the other."""
     return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
 
@@ -72,7 +72,7 @@ def _lyndon_groups(text: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
     while len(top):
         start = group[order[top]]
         size = top - start + 1
-        some = order[_ranges(start, size)]
+        some = order[ranges(start, size)]
         # Look to the left for a suffix in a lower group, past those of this group and over pointers of higher ones.
         own, least = np.repeat(start, size), np.repeat(first[string[order[top]]], size)
         found, open_ = some - 1, np.arange(len(some))
@@ -95,7 +95,7 @@ def _lyndon_groups(text: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
         edge = _runs(old)
         group_start, moved = old[edge[:-1]], np.diff(edge)
         tail = end[group_start] - moved
-        to = _ranges(tail, moved)
+        to = ranges(tail, moved)
         moving[near] = True
         # Suffixes that stay take the places of those that leave from further up the group.
         vacant = place[near]
